@@ -106,8 +106,9 @@ def skills_after_changes(t: TableSet) -> DataFrame:
 
 
 APPLY_NEED_CHANGES_SKILLS_SQL = """
-WITH l AS (SELECT request_id, skill_name, arg_max(op, seq) AS op, arg_max(new_min_need, seq) AS new_min_need
-           FROM need_change GROUP BY request_id, skill_name)
+WITH l AS (SELECT request_id, skill_name, op, new_min_need FROM (
+             SELECT *, row_number() OVER (PARTITION BY request_id, skill_name ORDER BY seq DESC) AS rn
+             FROM need_change) WHERE rn = 1)
 SELECT rs.request_id, rs.skill_name,
        CASE WHEN l.op IN ('UPDATE', 'INSERT') THEN l.new_min_need ELSE rs.min_need END AS min_need,
        rs.value

@@ -140,9 +140,13 @@ FROM t
 
 
 def assignments_after(t: TableSet, outcomes: DataFrame) -> DataFrame:
-    """``volunteer_assignment`` with the pairs of kept requests added once."""
+    """``volunteer_assignment`` with the pairs of kept requests added once.
+
+    Pairs are unique in the result; the de-duplication of the existing rows
+    and the anti join share one shuffle on the pair.
+    """
     kept = outcomes.where(F.col("outcome").isin("assigned", "extended")).select("request_id")
-    existing = t.volunteer_assignment.select("request_id", "volunteer_id")
+    existing = t.volunteer_assignment.select("request_id", "volunteer_id").distinct()
     new_pairs = (applicant_pairs(t, valid_only=True)
                  .join(kept, "request_id", "left_semi")
                  .join(existing, ["request_id", "volunteer_id"], "left_anti"))
