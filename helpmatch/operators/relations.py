@@ -49,8 +49,10 @@ def in_range_applicant_pairs(t: TableSet, pairs: DataFrame | None = None) -> Dat
     grows with applications and not with city populations.
     """
     pairs = pairs if pairs is not None else applicant_pairs(t)
-    ranges = t.volunteer_range.select("volunteer_id", "city_id").distinct()
-    locations = t.request_location.select("request_id", "city_id").distinct()
+    # Repeated range rows only repeat join rows, which the final distinct
+    # removes; repeated locations cannot change a semi join.
+    ranges = t.volunteer_range.select("volunteer_id", "city_id")
+    locations = t.request_location.select("request_id", "city_id")
     return (pairs.select("request_id", "volunteer_id")
             .join(ranges, "volunteer_id")
             .join(locations, ["request_id", "city_id"], "left_semi")

@@ -78,7 +78,7 @@ def applicant_skill_points(t: TableSet) -> DataFrame:
     """
     pairs = in_range_applicant_pairs(t).join(existing_requests(t), "request_id", "left_semi")
     listed = t.request_skill.select("request_id", "skill_name", "value").distinct()
-    holds = t.skill_assignment.select("volunteer_id", "skill_name").distinct()
+    holds = t.skill_assignment.select("volunteer_id", "skill_name")
     liked = (t.interest_assignment
              .select("volunteer_id", F.col("interest_name").alias("skill_name"))
              .distinct()

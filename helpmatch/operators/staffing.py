@@ -57,7 +57,7 @@ def staffing_outcomes(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF,
 
     apps = applicant_pair_counts(t, valid_only=True)
     holds = counted(t.skill_assignment, ["volunteer_id", "skill_name"], "n_sa")
-    needed = skills.select("request_id", "skill_name").distinct()
+    needed = skills.select("request_id", "skill_name")
     combos = (apps.join(holds, "volunteer_id")
               .join(needed, ["request_id", "skill_name"], "left_semi")
               .groupBy("request_id", "skill_name")
