@@ -16,10 +16,15 @@ from helpmatch.schema import SCHEMAS
 from helpmatch.sources.tables import TableSet
 
 
+def audit_ids(df: DataFrame, column: str = "id") -> DataFrame:
+    """``df`` with ``is_valid_id`` and ``reason`` for the identity code in ``column``."""
+    reason = id_failure_reason(F.col(column))
+    return df.select("*", reason.isNull().alias("is_valid_id"), reason.alias("reason"))
+
+
 def audit_volunteer_ids(t: TableSet) -> DataFrame:
     """(id, is_valid_id, reason) for every volunteer row."""
-    reason = id_failure_reason(F.col("id"))
-    return t.volunteer.select("id", reason.isNull().alias("is_valid_id"), reason.alias("reason"))
+    return audit_ids(t.volunteer.select("id"), "id")
 
 
 _ID_CHECKS = """

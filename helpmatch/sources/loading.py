@@ -47,6 +47,11 @@ def typed(raw: DataFrame, name: str) -> DataFrame:
     return raw.select(*[_cast_column(raw, f) for f in schema.fields])
 
 
+def replace_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``target``, replacing earlier rows and schema."""
+    df.write.mode("overwrite").format(fmt).save(target)
+
+
 def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
                 names: tuple[str, ...] | None = None) -> DataFrame:
     """Load every known dataset found in ``source_dir`` into ``target_dir/<name>``.
@@ -67,7 +72,7 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
         if raw is None:
             continue
         target = f"{target_dir.rstrip('/')}/{name}"
-        typed(raw, name).write.mode("overwrite").parquet(target)
+        replace_table(typed(raw, name), target)
         counts.append(spark.read.parquet(target).groupBy().count()
                       .select(F.lit(name).alias("table_name"),
                               F.col("count").alias("row_count")))
