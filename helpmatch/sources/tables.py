@@ -29,13 +29,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.<fmt>``."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               infer: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.<fmt>``.
+
+    Parquet is read with the declared schema, so no file footer has to be
+    opened to plan the query; ``infer=True`` reads the stored schema instead
+    and casts it (for files written with other types).
+    """
     path = f"{root.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         raw = spark.read.option("header", "true").csv(path)
-    else:
+    elif infer:
         raw = spark.read.format(fmt).load(path)
+    else:
+        raw = spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
     return conform(raw, name)
 
 
