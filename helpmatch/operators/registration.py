@@ -99,7 +99,8 @@ def classify_forms(signup: DataFrame, volunteer: DataFrame) -> DataFrame:
                     F.lit("bad_travel_readiness")))
     return (signup.join(existing, "volunteer_id", "left")
             .join(forms_per_id, "volunteer_id", "left")
-            .select("signup_id", "volunteer_id", birth.alias("birth"), "city_id", "name", "email",
+            .select("signup_id", "submitted", "volunteer_id", birth.alias("birth"), "city_id",
+                    "name", "email",
                     "address", ready_value.alias("readiness"), "skills", "range_cities",
                     reason.alias("reason")))
 
@@ -200,3 +201,30 @@ def register_volunteers(t: TableSet, out_dir: str) -> Registration:
                         spark.read.parquet(f"{out_dir}/skill_assignment"),
                         spark.read.parquet(f"{out_dir}/volunteer_range"),
                         rejected_forms(forms))
+
+
+def signup_funnel(t: TableSet) -> DataFrame:
+    """Per month of submission: forms received, registered, and rejected by reason.
+
+    Forms are judged exactly as bulk registration judges them (an id typed on
+    several forms rejects all of them, whatever month they came in). Columns:
+    month (first day, DATE), forms, registered, rejected, then one count per
+    rejection reason in the order the reasons are tested. Every count is a
+    conditional count in one aggregate, so no pass is needed to find the
+    reasons first.
+    """
+    forms = classify_forms(t.signup, t.volunteer)
+    month = F.trunc(F.to_date("submitted"), "month")
+    counts = [F.count(F.lit(1)).alias("forms"),
+              F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("registered"),
+              F.count("reason").alias("rejected")]
+    counts += [F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in FORM_REASONS]
+    return forms.groupBy(month.alias("month")).agg(*counts)
+
+
+SIGNUP_FUNNEL_SQL = _FORM_SQL + f"""
+SELECT CAST(date_trunc('month', submitted) AS DATE) AS month, count(*) AS forms,
+       count(*) FILTER (WHERE reason IS NULL) AS registered, count(reason) AS rejected,
+       {", ".join(f"count(*) FILTER (WHERE reason = '{r}') AS {r}" for r in FORM_REASONS)}
+FROM c GROUP BY 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpmatch.functions.dates import age_in_years, as_date
 from helpmatch.functions.ranking import with_position
 from helpmatch.operators.matching import DEFAULT_AS_OF
+from helpmatch.operators.relations import applicant_pairs
 from helpmatch.sources.tables import TableSet
 
 # Precision of the HyperLogLog sketches behind the estimated counts: 2^14
@@ -202,3 +203,47 @@ def approx_applicants_per_request(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataF
     return (t.volunteer_application.groupBy("request_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_k))
                  .cast("double").alias("estimated_applicants")))
+
+
+def beneficiary_fill_rate(t: TableSet) -> DataFrame:
+    """How far each beneficiary's head counts are met by valid applicants.
+
+    Only requests with a positive ``number_of_volunteers`` take part. A
+    request is met up to its head count by its distinct valid applicants.
+    Per beneficiary (NULL is a group of its own): requests, wanted (sum of
+    head counts), met, fill_rate (met over wanted, each person counting
+    once), mean_request_fill (the mean of each request's met share, each
+    request counting once) and short_requests (requests met below their
+    head count). Applicants are counted per request first, so a campaign
+    with very many applications reaches the last step as one row.
+    """
+    applicants = (applicant_pairs(t, valid_only=True).groupBy("request_id")
+                  .agg(F.count(F.lit(1)).alias("applicants")))
+    head = F.col("number_of_volunteers")
+    requests = (t.help_request.where(head > 0)
+                .select(F.col("id").alias("request_id"), "beneficiary_id", head.alias("head")))
+    met = F.least(F.coalesce(F.col("applicants"), F.lit(0)), F.col("head"))
+    per_request = (requests.join(applicants, "request_id", "left")
+                   .select("beneficiary_id", "head", met.alias("met")))
+    agg = per_request.groupBy("beneficiary_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("head").alias("wanted"),
+        F.sum("met").alias("met"),
+        F.avg(F.col("met") / F.col("head")).alias("mean_request_fill"),
+        F.count(F.when(F.col("met") < F.col("head"), F.lit(1))).alias("short_requests"))
+    return agg.select("beneficiary_id", "requests", "wanted", "met",
+                      (F.col("met") / F.col("wanted")).alias("fill_rate"),
+                      "mean_request_fill", "short_requests")
+
+
+BENEFICIARY_FILL_RATE_SQL = """
+WITH ap AS (SELECT request_id, count(DISTINCT volunteer_id) AS applicants
+            FROM volunteer_application WHERE is_valid GROUP BY request_id),
+r AS (SELECT h.beneficiary_id, h.number_of_volunteers AS head,
+             least(coalesce(ap.applicants, 0), h.number_of_volunteers) AS met
+      FROM help_request h LEFT JOIN ap ON ap.request_id = h.id WHERE h.number_of_volunteers > 0)
+SELECT beneficiary_id, count(*) AS requests, sum(head) AS wanted, sum(met) AS met,
+       CAST(sum(met) AS DOUBLE) / sum(head) AS fill_rate, avg(CAST(met AS DOUBLE) / head) AS mean_request_fill,
+       count(*) FILTER (WHERE met < head) AS short_requests
+FROM r GROUP BY beneficiary_id
+"""

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpmatch.functions.dates import as_date
@@ -216,3 +216,75 @@ def assign_volunteers(t: TableSet, out_dir: str, as_of: dt.date | str = DEFAULT_
     return Staffing(out_dir, outcomes,
                     spark.read.parquet(f"{out_dir}/volunteer_assignment"),
                     spark.read.parquet(f"{out_dir}/help_request"))
+
+
+def volunteer_workload(t: TableSet) -> DataFrame:
+    """Per assigned volunteer: assignments held and how much their periods overlap.
+
+    Columns: volunteer_id, assignments (distinct requests assigned in
+    ``volunteer_assignment``; a stored pair repeated counts once),
+    dated_assignments (those whose request has a start and an end date, end
+    not before start), overlapping_pairs (pairs of dated assignments whose
+    periods share a day), max_concurrent (most dated assignments covering one
+    day) and overbooked (max_concurrent above one).
+
+    Nothing pairs assignments up. Starts and ends are first counted per
+    (volunteer, day), which also spreads a very busy volunteer over many
+    groups; one running sum per volunteer over those days then gives, for
+    each start day, the assignments already ended before it and those still
+    running. A volunteer's window holds at most two rows per calendar day,
+    however many assignments they have. Disjoint pairs are the starts times
+    the ends before them, and overlapping pairs the rest of all pairs.
+    """
+    assigned = t.volunteer_assignment.select("request_id", "volunteer_id").distinct()
+    periods = t.help_request.select(F.col("id").alias("request_id"), "start_date", "end_date")
+    dated = (assigned.join(periods, "request_id")
+             .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                    & (F.col("end_date") >= F.col("start_date"))))
+    marks = (dated.select("volunteer_id", F.col("start_date").alias("day"),
+                          F.lit(1).alias("starts"), F.lit(0).alias("ends"))
+             .unionByName(dated.select("volunteer_id", F.col("end_date").alias("day"),
+                                       F.lit(0).alias("starts"), F.lit(1).alias("ends")))
+             .groupBy("volunteer_id", "day")
+             .agg(F.sum("starts").cast("bigint").alias("starts"),
+                  F.sum("ends").cast("bigint").alias("ends")))
+    by_day = Window.partitionBy("volunteer_id").orderBy("day")
+    ended_before = F.coalesce(
+        F.sum("ends").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    started = F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    swept = marks.select("volunteer_id", "starts", ended_before.alias("ended_before"),
+                         (started - ended_before).alias("running"))
+    overlap = swept.groupBy("volunteer_id").agg(
+        F.sum("starts").alias("dated"),
+        F.sum(F.col("starts") * F.col("ended_before")).alias("disjoint"),
+        F.max(F.when(F.col("starts") > 0, F.col("running"))).alias("peak"))
+    held = assigned.groupBy("volunteer_id").agg(F.count(F.lit(1)).alias("assignments"))
+    n = F.coalesce(F.col("dated"), F.lit(0))
+    peak = F.coalesce(F.col("peak"), F.lit(0)).cast("bigint")
+    return (held.join(overlap, "volunteer_id", "left")
+            .select("volunteer_id", "assignments", n.cast("bigint").alias("dated_assignments"),
+                    (n * (n - 1) / 2 - F.coalesce(F.col("disjoint"), F.lit(0)))
+                    .cast("bigint").alias("overlapping_pairs"),
+                    peak.alias("max_concurrent"), (peak > 1).alias("overbooked")))
+
+
+VOLUNTEER_WORKLOAD_SQL = """
+WITH va AS (SELECT DISTINCT request_id, volunteer_id FROM volunteer_assignment),
+iv AS (SELECT va.volunteer_id, r.id, r.start_date AS s, r.end_date AS e
+            FROM va JOIN help_request r ON r.id = va.request_id
+            WHERE r.start_date IS NOT NULL AND r.end_date IS NOT NULL AND r.end_date >= r.start_date),
+pairs AS (SELECT a.volunteer_id, count(*) AS n FROM iv a JOIN iv b
+          ON a.volunteer_id = b.volunteer_id AND a.id < b.id AND a.s <= b.e AND b.s <= a.e
+          GROUP BY a.volunteer_id),
+depth AS (SELECT volunteer_id, max(d) AS peak FROM (
+            SELECT a.volunteer_id, a.id, count(*) AS d FROM iv a JOIN iv b
+            ON a.volunteer_id = b.volunteer_id AND b.s <= a.s AND a.s <= b.e
+            GROUP BY a.volunteer_id, a.id) GROUP BY volunteer_id),
+dated AS (SELECT volunteer_id, count(*) AS n FROM iv GROUP BY volunteer_id),
+held AS (SELECT volunteer_id, count(*) AS assignments FROM va GROUP BY volunteer_id)
+SELECT h.volunteer_id, h.assignments, coalesce(d.n, 0) AS dated_assignments,
+       coalesce(p.n, 0) AS overlapping_pairs, coalesce(x.peak, 0) AS max_concurrent,
+       coalesce(x.peak, 0) > 1 AS overbooked
+FROM held h LEFT JOIN dated d USING (volunteer_id) LEFT JOIN pairs p USING (volunteer_id)
+LEFT JOIN depth x USING (volunteer_id)
+"""

@@ -70,6 +70,10 @@ def approx_applicants_per_request(spark, tables_dir):
     return reports.approx_applicants_per_request(_t(spark, tables_dir))
 
 
+def beneficiary_fill_rate(spark, tables_dir):
+    return reports.beneficiary_fill_rate(_t(spark, tables_dir))
+
+
 # Matching
 
 def applicant_skill_matches(spark, tables_dir):
@@ -113,6 +117,10 @@ def most_suited_for_distinct(spark, tables_dir):
     return matching.most_suited_for_distinct(_t(spark, tables_dir))
 
 
+def city_coverage_gaps(spark, tables_dir):
+    return matching.city_coverage_gaps(_t(spark, tables_dir))
+
+
 # Cities
 
 def volunteers_per_city(spark, tables_dir):
@@ -273,6 +281,10 @@ def assign_volunteers_people_count(spark, tables_dir):
     return staffing.staffing_outcomes_by_people(_t(spark, tables_dir))
 
 
+def volunteer_workload(spark, tables_dir):
+    return staffing.volunteer_workload(_t(spark, tables_dir))
+
+
 def _registration(spark, tables_dir):
     return registration.register_volunteers(_t(spark, tables_dir), fresh_dir(spark, "signup"))
 
@@ -293,6 +305,10 @@ def register_volunteers_ranges(spark, tables_dir):
     return _registration(spark, tables_dir).volunteer_range
 
 
+def signup_funnel(spark, tables_dir):
+    return registration.signup_funnel(_t(spark, tables_dir))
+
+
 def apply_need_changes_requests(spark, tables_dir):
     return changes.apply_need_changes(_t(spark, tables_dir), fresh_dir(spark, "need-changes")).help_request
 
