@@ -9,7 +9,7 @@ joined, so the busiest city never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpmatch.operators.relations import applicant_pairs, existing_volunteers
@@ -118,16 +118,20 @@ def city_extremes(t: TableSet, k: int = 2) -> DataFrame:
     """(side, city, volunteer_amount): the ``k`` best and worst supplied cities.
 
     Taken from :func:`city_supply_vs_applicants`; ties go to the later name
-    (NULL counting as latest). Each side is a global top-k, which Spark runs
-    as a per-task top-k merged once.
+    (NULL counting as latest). The city rows are computed once and each is
+    offered to both sides; a ranking per side, filtered to the first ``k``,
+    runs as a window group limit, so every task keeps at most ``k`` rows per
+    side before the shuffle.
     """
     rows = city_supply_vs_applicants(t).select("city", "volunteer_amount")
-    later_name = F.col("city").desc_nulls_first()
-    top = (rows.orderBy(F.col("volunteer_amount").desc(), later_name).limit(k)
-           .select(F.lit("top").alias("side"), "city", "volunteer_amount"))
-    bottom = (rows.orderBy(F.col("volunteer_amount").asc(), later_name).limit(k)
-              .select(F.lit("bottom").alias("side"), "city", "volunteer_amount"))
-    return top.unionByName(bottom)
+    both = rows.select(F.explode(F.array(F.lit("top"), F.lit("bottom"))).alias("side"),
+                       "city", "volunteer_amount")
+    amount = F.col("volunteer_amount")
+    best_first = F.when(F.col("side") == "top", -amount).otherwise(amount)
+    order = Window.partitionBy("side").orderBy(best_first, F.col("city").desc_nulls_first())
+    return (both.withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") <= k)
+            .select("side", "city", "volunteer_amount"))
 
 
 def city_extremes_sql(k: int = 2) -> str:

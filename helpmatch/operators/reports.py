@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpmatch.functions.dates import age_in_years, as_date
 from helpmatch.functions.ranking import with_position
 from helpmatch.operators.matching import DEFAULT_AS_OF
-from helpmatch.operators.relations import applicant_pairs
+from helpmatch.operators.relations import applicant_pair_counts, applicant_pairs
 from helpmatch.sources.tables import TableSet
 
 # Precision of the HyperLogLog sketches behind the estimated counts: 2^14
@@ -146,19 +146,21 @@ def avg_per_beneficiary(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> Da
     first summed per request, so the per-beneficiary step sees one row per
     request; sums stay integral until the final division.
     """
-    apps = t.volunteer_application
-    per_request_n = apps.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    people = t.volunteer.select(F.col("id").alias("volunteer_id"), "birthdate")
+    people = t.volunteer.select(F.col("id").alias("volunteer_id"), "birthdate",
+                                F.lit(1).alias("known"))
     age = age_in_years(F.col("birthdate"), as_date(as_of))
-    per_request = (apps.groupBy("request_id", "volunteer_id").agg(F.count(F.lit(1)).alias("c"))
-                   .join(people, "volunteer_id")
+    # One scan of the applications: pairs counted once, unknown volunteers
+    # kept (they count towards the request's application total only).
+    per_request = (applicant_pair_counts(t).join(people, "volunteer_id", "left")
                    .groupBy("request_id")
-                   .agg(F.sum("c").alias("rows"),
-                        F.sum(F.when(age.isNotNull(), F.col("c") * age)).alias("age_sum"),
-                        F.sum(F.when(age.isNotNull(), F.col("c"))).alias("age_rows")))
+                   .agg(F.sum("n_apps").alias("n"),
+                        F.sum(F.when(F.col("known") == 1, F.col("n_apps"))).alias("rows"),
+                        F.sum(F.when(age.isNotNull(), F.col("n_apps") * age)).alias("age_sum"),
+                        F.sum(F.when(age.isNotNull(), F.col("n_apps"))).alias("age_rows"))
+                   .where(F.col("rows").isNotNull()))
     requests = t.help_request.select(F.col("id").alias("request_id"), "beneficiary_id",
                                      "number_of_volunteers")
-    joined = per_request.join(requests, "request_id").join(per_request_n, "request_id")
+    joined = per_request.join(requests, "request_id")
     needed = F.col("number_of_volunteers")
     agg = joined.groupBy("beneficiary_id").agg(
         F.sum(F.col("rows") * F.col("n")).alias("n_sum"),

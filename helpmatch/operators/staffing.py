@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from helpmatch.functions.dates import as_date
 from helpmatch.operators.matching import DEFAULT_AS_OF
-from helpmatch.operators.relations import applicant_pair_counts, applicant_pairs, counted
+from helpmatch.operators.relations import (
+    applicant_pair_counts, applicant_pairs, counted, valid_applications)
 from helpmatch.sources.tables import TableSet
 
 EXTENSION_DAYS = 7
@@ -66,7 +67,8 @@ def staffing_outcomes(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF,
     taken = F.when(F.col("min_need").isNull(), available).otherwise(F.least(F.col("min_need"), available))
     skill_pass = (skills.join(combos, ["request_id", "skill_name"], "left")
                   .groupBy("request_id").agg(F.sum(taken).alias("skill_pass")))
-    second_pass = apps.groupBy("request_id").agg(F.sum("n_apps").alias("second_pass"))
+    second_pass = (valid_applications(t).groupBy("request_id")
+                   .agg(F.count(F.lit(1)).alias("second_pass")))
 
     joined = (requests.join(minimum, "request_id", "left")
               .join(skill_pass, "request_id", "left")

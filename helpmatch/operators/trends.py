@@ -118,11 +118,12 @@ def month_extremes(t: TableSet) -> DataFrame:
     per_series = Window.partitionBy("series")
     marked = (long.withColumn("hi", F.max("amount").over(per_series))
               .withColumn("lo", F.min("amount").over(per_series)))
-    most = marked.where(F.col("amount") == F.col("hi")).select(
-        "series", F.lit("most").alias("side"), "month", "amount")
-    least = marked.where(F.col("amount") == F.col("lo")).select(
-        "series", F.lit("least").alias("side"), "month", "amount")
-    return most.unionByName(least)
+    # One pass: a month equal to both extremes (a constant series) is on both sides.
+    sides = F.filter(F.array(F.when(F.col("amount") == F.col("hi"), F.lit("most")),
+                             F.when(F.col("amount") == F.col("lo"), F.lit("least"))),
+                     lambda side: side.isNotNull())
+    return (marked.where((F.col("amount") == F.col("hi")) | (F.col("amount") == F.col("lo")))
+            .select("series", F.explode(sides).alias("side"), "month", "amount"))
 
 
 MONTH_EXTREMES_SQL = f"""
