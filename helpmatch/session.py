@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
 # measured shuffle sizes (broadcasting a side only when it is measured to be
-# small), splits skewed join partitions and coalesces small ones.
+# small), splits skewed join partitions and coalesces small ones. Streaming
+# state (the seqs already counted from the change feed) lives in RocksDB on
+# local disk with its changes checkpointed, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

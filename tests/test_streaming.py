@@ -3,8 +3,10 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from helpmatch.operators import changes, trends
+from helpmatch.session import RECOMMENDED_CONF
 from helpmatch.sources.tables import read_tables
 from helpmatch.streaming import monthly, need_changes
 
@@ -45,7 +47,27 @@ def test_monthly_stream_resumes_without_double_counting(spark, data_dir, tmp_pat
     assert got == want
 
 
-def test_head_count_stream_equals_batch(spark, data_dir, tmp_path):
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+@pytest.fixture(params=["default", "rocksdb"])
+def state_store(spark, request):
+    """Run a stream on Spark's default state store and on the recommended RocksDB one."""
+    keys = (STATE_STORE, CHANGELOG)
+    old = {k: spark.conf.get(k, None) for k in keys}
+    if request.param == "rocksdb":
+        for k in keys:
+            spark.conf.set(k, RECOMMENDED_CONF[k])
+    yield request.param
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_head_count_stream_equals_batch(spark, data_dir, tmp_path, state_store):
     sf = os.path.join(data_dir, "odd")
     if not os.path.isdir(sf):
         sf = os.path.join(data_dir, "sf0.01")
