@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpmatch.functions.dates import age_in_years, as_date
 from helpmatch.functions.ranking import with_position
 from helpmatch.operators.matching import DEFAULT_AS_OF
-from helpmatch.operators.relations import applicant_pair_counts, applicant_pairs
+from helpmatch.operators.relations import applicant_pair_counts, applicant_pairs, valid_applications
 from helpmatch.sources.tables import TableSet
 
 # Precision of the HyperLogLog sketches behind the estimated counts: 2^14
@@ -249,3 +249,88 @@ SELECT beneficiary_id, count(*) AS requests, sum(head) AS wanted, sum(met) AS me
        count(*) FILTER (WHERE met < head) AS short_requests
 FROM r GROUP BY beneficiary_id
 """
+
+
+def application_latency(t: TableSet) -> DataFrame:
+    """How far ahead of a request's start its valid applicants sign on.
+
+    For every existing request with a start date: its valid applications
+    with a known ``modified``, and ``lead_days``, the days from the date of
+    that last change to the start date (negative when changed after the
+    start). Columns: request_id, applications, median_lead_days and
+    p10_lead_days (exact percentiles, interpolated; the 10th percentile is
+    the last-minute tail), min_lead_days, max_lead_days and after_start
+    (applications changed after the start date). Lead days are whole days within the
+    calendar span, so each request's percentile state is a small map of
+    day counts, merged map-side even for a campaign with a tenth of all
+    applications.
+    """
+    starts = (t.help_request.where(F.col("start_date").isNotNull())
+              .select(F.col("id").alias("request_id"), "start_date"))
+    lead = F.datediff(F.col("start_date"), F.to_date("modified"))
+    dated = (valid_applications(t).where(F.col("modified").isNotNull())
+             .join(starts, "request_id")
+             .select("request_id", lead.alias("lead")))
+    return dated.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.percentile("lead", 0.5).alias("median_lead_days"),
+        F.percentile("lead", 0.1).alias("p10_lead_days"),
+        F.min("lead").alias("min_lead_days"),
+        F.max("lead").alias("max_lead_days"),
+        F.count(F.when(F.col("lead") < 0, F.lit(1))).alias("after_start"))
+
+
+APPLICATION_LATENCY_SQL = """
+WITH d AS (SELECT va.request_id, CAST(r.start_date - CAST(va.modified AS DATE) AS INTEGER) AS lead
+           FROM volunteer_application va JOIN help_request r ON r.id = va.request_id
+           WHERE va.is_valid AND va.modified IS NOT NULL AND r.start_date IS NOT NULL)
+SELECT request_id, count(*) AS applications, quantile_cont(lead, 0.5) AS median_lead_days,
+       quantile_cont(lead, 0.1) AS p10_lead_days, min(lead) AS min_lead_days,
+       max(lead) AS max_lead_days, count(*) FILTER (WHERE lead < 0) AS after_start
+FROM d GROUP BY request_id
+"""
+
+
+def skill_supply_demand(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per skill name: the volunteers holding it beside the open demand for it.
+
+    A request is open while ``as_of < register_by_date``. Columns:
+    skill_name (exact text), holders (distinct volunteers holding it),
+    open_requests (distinct open requests listing it), people_needed (sum of
+    ``min_need`` over those requests' rows for the skill, NULLs skipped) and
+    holders_per_need (holders over people_needed, NULL when nothing is
+    needed). Skills on only one side appear with 0 on the other. The
+    distinct holders of a popular skill are counted by a two-level
+    aggregate, so the skill never gathers its holders in one task.
+    """
+    holders = (t.skill_assignment.groupBy("skill_name")
+               .agg(F.countDistinct("volunteer_id").alias("holders")))
+    open_ids = (t.help_request.where(as_date(as_of) < F.col("register_by_date"))
+                .select(F.col("id").alias("request_id")))
+    demand = (t.request_skill.join(open_ids, "request_id", "left_semi")
+              .groupBy("skill_name")
+              .agg(F.countDistinct("request_id").alias("open_requests"),
+                   F.sum("min_need").alias("people_needed")))
+    held = F.coalesce(F.col("holders"), F.lit(0))
+    needed = F.coalesce(F.col("people_needed"), F.lit(0))
+    return (holders.join(demand, "skill_name", "full")
+            .select("skill_name", held.alias("holders"),
+                    F.coalesce(F.col("open_requests"), F.lit(0)).alias("open_requests"),
+                    needed.alias("people_needed"),
+                    F.try_divide(held.cast("double"), F.when(needed > 0, needed))
+                    .alias("holders_per_need")))
+
+
+SKILL_SUPPLY_DEMAND_SQL = f"""
+WITH h AS (SELECT skill_name, count(DISTINCT volunteer_id) AS holders FROM skill_assignment
+           GROUP BY skill_name),
+d AS (SELECT rs.skill_name, count(DISTINCT rs.request_id) AS open_requests,
+             sum(rs.min_need) AS people_needed
+      FROM request_skill rs JOIN help_request r ON r.id = rs.request_id
+      WHERE DATE '{DEFAULT_AS_OF}' < r.register_by_date GROUP BY rs.skill_name)
+SELECT coalesce(h.skill_name, d.skill_name) AS skill_name, coalesce(h.holders, 0) AS holders,
+       coalesce(d.open_requests, 0) AS open_requests, coalesce(d.people_needed, 0) AS people_needed,
+       CASE WHEN coalesce(d.people_needed, 0) > 0
+            THEN CAST(coalesce(h.holders, 0) AS DOUBLE) / d.people_needed END AS holders_per_need
+FROM h FULL JOIN d ON h.skill_name = d.skill_name
+"""

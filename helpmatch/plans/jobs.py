@@ -74,6 +74,14 @@ def beneficiary_fill_rate(spark, tables_dir):
     return reports.beneficiary_fill_rate(_t(spark, tables_dir))
 
 
+def application_latency(spark, tables_dir):
+    return reports.application_latency(_t(spark, tables_dir))
+
+
+def skill_supply_demand(spark, tables_dir):
+    return reports.skill_supply_demand(_t(spark, tables_dir))
+
+
 # Matching
 
 def applicant_skill_matches(spark, tables_dir):

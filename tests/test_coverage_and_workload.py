@@ -1,4 +1,5 @@
-"""Coverage gaps, fill rates, workloads and the sign-up funnel on hand-built rows."""
+"""Coverage gaps, fill rates, workloads, latency, skill supply and the sign-up funnel
+on hand-built rows."""
 
 import datetime as dt
 import itertools
@@ -98,3 +99,31 @@ def test_signup_funnel_counts_every_form_once(spark):
     t = example_tables(spark, signup=forms)
     got = rows_of(registration.signup_funnel(t))
     assert got == [(d(1, 1), 2, 1, 1, 1, 0, 0, 0, 0, 0), (d(2, 1), 2, 0, 2, 0, 1, 0, 0, 1, 0)]
+
+
+def test_application_latency(spark):
+    requests = [_request(1, d(7, 11), d(7, 12)), _request(2, None, d(7, 12)),
+                _request(3, d(5, 1), d(5, 2))]
+    apps = [(1, 1, "v1", ts(7, 1), True), (2, 1, "v2", ts(7, 6), True),
+            (3, 1, "v3", ts(7, 10), True), (4, 1, "v4", ts(7, 12), True),    # a day after the start
+            (5, 1, "v5", ts(6, 1), False), (6, 1, "v6", None, True),
+            (7, 2, "v1", ts(6, 1), True), (8, 9, "v1", ts(6, 1), True),      # request 9 is unknown
+            (9, 3, "v1", ts(4, 30), None)]
+    t = example_tables(spark, help_request=requests, volunteer_application=apps)
+    # Request 1: lead days 10, 5, 1 and -1 -> median 3, 10th percentile -1 + 0.3 * 2.
+    assert rows_of(reports.application_latency(t)) == [(1, 4, 3.0, round(-1 + 0.3 * 2, 9), -1, 10, 1)]
+
+
+def test_skill_supply_demand(spark):
+    requests = [(1, "a needed", 1, 1, 1, None, None, d(6, 20)),
+                (2, "b needed", 1, 1, 1, None, None, d(5, 1)),      # closed before 2024-06-01
+                (3, "c needed", 1, 1, 1, None, None, None)]        # no deadline: not open
+    t = example_tables(
+        spark, help_request=requests,
+        request_skill=[(1, "Rescue", 4, 3), (1, "Rescue", None, 3), (1, "Sign", None, 1),
+                       (2, "FirstAid", 1, 1), (3, "Cooking", 2, 1), (7, "Rescue", 5, 1)],
+        skill_assignment=[("v1", "Rescue"), ("v1", "Rescue"), ("v2", "Rescue"),
+                          ("v1", "FirstAid"), ("v3", "rescue")])
+    assert rows_of(reports.skill_supply_demand(t)) == [
+        ("FirstAid", 1, 0, 0, None), ("Rescue", 2, 1, 4, 0.5), ("Sign", 0, 1, 0, None),
+        ("rescue", 1, 0, 0, None)]
