@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpmatch.functions.identity import id_failure_reason
@@ -169,9 +169,11 @@ def skill_name_variants(t: TableSet) -> DataFrame:
              .unionByName(t.interest_assignment.select(F.col("interest_name").alias("name"))))
     per_name = (names.groupBy("name").agg(F.count(F.lit(1)).alias("row_count"))
                 .withColumn("folded", fold_name(F.col("name"))))
-    shared = (per_name.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
-              .where(F.col("variants") >= 2))
-    return per_name.join(shared, "folded", "left_semi").select("folded", "name", "row_count")
+    # One row per exact name, so a folded form's window holds only its few variants.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("folded"))
+    return (per_name.withColumn("variants", variants)
+            .where(F.col("variants") >= 2)
+            .select("folded", "name", "row_count"))
 
 
 SKILL_NAME_VARIANTS_SQL = r"""
