@@ -230,44 +230,52 @@ def volunteer_workload(t: TableSet) -> DataFrame:
     periods share a day), max_concurrent (most dated assignments covering one
     day) and overbooked (max_concurrent above one).
 
-    Nothing pairs assignments up. Starts and ends are first counted per
-    (volunteer, day), which also spreads a very busy volunteer over many
-    groups; one running sum per volunteer over those days then gives, for
-    each start day, the assignments already ended before it and those still
-    running. A volunteer's window holds at most two rows per calendar day,
-    however many assignments they have. Disjoint pairs are the starts times
-    the ends before them, and overlapping pairs the rest of all pairs.
+    Nothing pairs assignments up. Starts, ends and held assignments are
+    first counted per (volunteer, day), which also spreads a very busy
+    volunteer over many groups; one running sum per volunteer over those
+    days then gives, for each start day, the assignments already ended
+    before it and those still running. A volunteer's window holds at most
+    one row per calendar day (plus one for undated assignments), however
+    many assignments they have. Disjoint pairs are the starts times the ends
+    before them, and overlapping pairs the rest of all pairs.
     """
     assigned = t.volunteer_assignment.select("request_id", "volunteer_id").distinct()
     periods = t.help_request.select(F.col("id").alias("request_id"), "start_date", "end_date")
-    dated = (assigned.join(periods, "request_id")
-             .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                    & (F.col("end_date") >= F.col("start_date"))))
-    marks = (dated.select("volunteer_id", F.col("start_date").alias("day"),
-                          F.lit(1).alias("starts"), F.lit(0).alias("ends"))
-             .unionByName(dated.select("volunteer_id", F.col("end_date").alias("day"),
-                                       F.lit(0).alias("starts"), F.lit(1).alias("ends")))
-             .groupBy("volunteer_id", "day")
-             .agg(F.sum("starts").cast("bigint").alias("starts"),
-                  F.sum("ends").cast("bigint").alias("ends")))
-    by_day = Window.partitionBy("volunteer_id").orderBy("day")
+    start, end = F.col("start_date"), F.col("end_date")
+    dated = start.isNotNull() & end.isNotNull() & (end >= start)
+
+    def mark(day, starts: int, ends: int, held: int):
+        return F.struct(day.alias("day"), F.lit(starts).alias("starts"),
+                        F.lit(ends).alias("ends"), F.lit(held).alias("held"))
+
+    # Every assignment is one 'held' mark; a dated one also marks its start
+    # and its end day. One pass over the assignments feeds every column.
+    marks = (assigned.join(periods, "request_id", "left")
+             .select("volunteer_id", F.explode(
+                 F.when(dated, F.array(mark(start, 1, 0, 1), mark(end, 0, 1, 0)))
+                 .otherwise(F.array(mark(F.lit(None).cast("date"), 0, 0, 1)))).alias("m"))
+             .groupBy("volunteer_id", F.col("m.day").alias("day"))
+             .agg(F.sum("m.starts").cast("bigint").alias("starts"),
+                  F.sum("m.ends").cast("bigint").alias("ends"),
+                  F.sum("m.held").cast("bigint").alias("held")))
+    by_day = Window.partitionBy("volunteer_id").orderBy(F.col("day").asc_nulls_first())
     ended_before = F.coalesce(
         F.sum("ends").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     started = F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    swept = marks.select("volunteer_id", "starts", ended_before.alias("ended_before"),
+    swept = marks.select("volunteer_id", "starts", "held", ended_before.alias("ended_before"),
                          (started - ended_before).alias("running"))
-    overlap = swept.groupBy("volunteer_id").agg(
+    per_volunteer = swept.groupBy("volunteer_id").agg(
+        F.sum("held").alias("assignments"),
         F.sum("starts").alias("dated"),
         F.sum(F.col("starts") * F.col("ended_before")).alias("disjoint"),
         F.max(F.when(F.col("starts") > 0, F.col("running"))).alias("peak"))
-    held = assigned.groupBy("volunteer_id").agg(F.count(F.lit(1)).alias("assignments"))
-    n = F.coalesce(F.col("dated"), F.lit(0))
+    n = F.col("dated")
     peak = F.coalesce(F.col("peak"), F.lit(0)).cast("bigint")
-    return (held.join(overlap, "volunteer_id", "left")
-            .select("volunteer_id", "assignments", n.cast("bigint").alias("dated_assignments"),
-                    (n * (n - 1) / 2 - F.coalesce(F.col("disjoint"), F.lit(0)))
-                    .cast("bigint").alias("overlapping_pairs"),
-                    peak.alias("max_concurrent"), (peak > 1).alias("overbooked")))
+    return per_volunteer.select(
+        "volunteer_id", F.col("assignments").cast("bigint").alias("assignments"),
+        n.cast("bigint").alias("dated_assignments"),
+        (n * (n - 1) / 2 - F.col("disjoint")).cast("bigint").alias("overlapping_pairs"),
+        peak.alias("max_concurrent"), (peak > 1).alias("overbooked"))
 
 
 VOLUNTEER_WORKLOAD_SQL = """
