@@ -69,3 +69,34 @@ def test_hot_volunteer_is_split_and_counted_whole(spark, skew_conf):
     hot = [r for r in got if r[1] == "hot"]
     assert sum(r[2] for r in hot) == 2 * 10000
     assert len(hot) == 10000
+
+
+def test_hot_volunteer_workload_is_whole(spark):
+    """A made-up volunteer holding a third of all assignments: exact pair counts without pairing."""
+    import datetime as dt
+
+    import numpy as np
+
+    from helpmatch.operators import staffing
+
+    n = 3000
+    rng = np.random.default_rng(7)
+    starts = rng.integers(0, 60, n)
+    lengths = rng.integers(0, 10, n)
+    base = dt.date(2024, 3, 1)
+    requests = spark.createDataFrame(
+        [(i, base + dt.timedelta(int(s)), base + dt.timedelta(int(s + ln)))
+         for i, (s, ln) in enumerate(zip(starts, lengths))],
+        "id bigint, start_date date, end_date date")
+    owner = ["hot" if i % 3 == 0 else f"v{i % 101}" for i in range(n)]
+    assigned = spark.createDataFrame(list(enumerate(owner)), "request_id bigint, volunteer_id string")
+    t = TableSet.from_frames(spark, {"help_request": requests, "volunteer_assignment": assigned})
+    got = {r[0]: r[1:] for r in staffing.volunteer_workload(t).collect()}
+
+    for vid in ("hot", "v5"):
+        idx = np.array([i for i in range(n) if owner[i] == vid])
+        s, e = starts[idx], starts[idx] + lengths[idx]
+        overlap = (s[:, None] <= e[None, :]) & (s[None, :] <= e[:, None])
+        pairs = int((overlap.sum() - len(idx)) // 2)
+        depth = max(int(((s <= d) & (d <= e)).sum()) for d in range(0, 70))
+        assert got[vid] == (len(idx), len(idx), pairs, depth, depth > 1)
