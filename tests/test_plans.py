@@ -50,3 +50,21 @@ def test_positions_avoid_a_single_task_window(spark, data_dir):
     plan = plan_of(jobs.requests_by_priority(spark, os.path.join(data_dir, "sf0.001")))
     assert "rangepartitioning" in plan
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+SINGLE_SCANS = {
+    "most_suited_for": "volunteer_application",
+    "out_of_range_applicants": "volunteer_application",
+    "avg_per_beneficiary": "volunteer_application",
+    "city_extremes": "volunteer_application",
+    "month_extremes": "volunteer_application",
+    "volunteer_workload": "volunteer_assignment",
+}
+
+
+@pytest.mark.parametrize("name", sorted(SINGLE_SCANS))
+def test_largest_table_is_read_once(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = plan_of(df)
+    assert plan.count(f"{SINGLE_SCANS[name]}.parquet") == 1
