@@ -58,7 +58,7 @@ GROUP BY c.id, c.name
 
 def _located_applicants(t: TableSet) -> DataFrame:
     """Distinct (city, volunteer_id) of applicants to requests located in a named city."""
-    places = (t.request_location.select("request_id", "city_id").distinct()
+    places = (t.request_location.select("request_id", "city_id")
               .join(_cities(t), "city_id")
               .select("request_id", "city")
               .distinct())
@@ -89,7 +89,7 @@ def approx_applicants_per_city(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataFram
     """
     per_request = (t.volunteer_application.groupBy("request_id")
                    .agg(F.hll_sketch_agg("volunteer_id", lg_k).alias("sketch")))
-    places = (t.request_location.select("request_id", "city_id").distinct()
+    places = (t.request_location.select("request_id", "city_id")
               .join(_cities(t), "city_id")
               .select("request_id", "city")
               .distinct())
