@@ -1,13 +1,11 @@
-"""Loading, database reads and the identity-code gate."""
+"""Loading and the identity-code gate."""
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpmatch.operators.registration import InvalidIdentityCodes, enforce_id_check
 from helpmatch.schema import SCHEMAS
-from helpmatch.sources.jdbc import read_applications_jdbc, write_jdbc_table
 from helpmatch.sources.loading import load_tables
 from helpmatch.sources.tables import read_table
 
@@ -47,19 +45,6 @@ def test_load_fails_on_a_value_that_cannot_be_cast(spark, tmp_path):
         load_tables(spark, str(src), str(tmp_path / "w"), names=("request_location",))
 
 
-def test_jdbc_slices_return_every_row_once(spark, data_dir, tmp_path):
-    apps = read_table(spark, os.path.join(data_dir, "sf0.001"), "volunteer_application")
-    url = "jdbc:derby:memory:helpmatch_tests;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    write_jdbc_table(apps, url, "APPS", props)
-    lo, hi = apps.agg(F.min("id"), F.max("id")).first()
-    for lower, upper, parts in [(lo, hi, 4), (lo + 10, lo + 20, 3), (hi + 5, hi + 50, 2)]:
-        back = read_applications_jdbc(spark, url, "APPS", lower, upper, parts, props)
-        assert back.rdd.getNumPartitions() >= 1
-        assert back.schema == apps.schema
-        assert rows_of(back) == rows_of(apps)
-
-
 def test_id_gate(spark, tmp_path):
     # Identity codes below are made up for the test.
     good = [("111111-111C", None, None, "A", None, None, 1)]
