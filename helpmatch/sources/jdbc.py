@@ -43,12 +43,3 @@ def read_applications_jdbc(spark: SparkSession, url: str, table: str, lower_boun
     renamed = raw.select(*[raw[lower[c]].alias(c) for c in
                            ("id", "request_id", "volunteer_id", "modified", "is_valid")])
     return conform(renamed, "volunteer_application")
-
-
-def write_jdbc_table(df: DataFrame, url: str, table: str,
-                     properties: dict[str, str] | None = None) -> None:
-    """Replace ``table`` in the database with the rows of ``df``."""
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.mode("overwrite").save()

@@ -3,13 +3,20 @@
 Each dataset (Parquet, or CSV with a header) becomes the table of the same
 name: cast to the declared schema with ANSI casts, so a value that cannot be
 cast fails the load instead of turning into NULL; a spreadsheet row-number
-column is dropped; the target is replaced, schema included. Text is never
+column is dropped; the table is replaced, schema included. Text is never
 trimmed or re-cased, and CSV columns are read as text so ids keep their
 leading zeros.
+
+Replacing never deletes: every load writes a new version folder of the
+table and then appends it to the warehouse's version log. Readers take the
+latest logged version, so a load that fails halfway leaves the previous
+version current, and a reader that started earlier keeps a complete table.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -47,16 +54,44 @@ def typed(raw: DataFrame, name: str) -> DataFrame:
     return raw.select(*[_cast_column(raw, f) for f in schema.fields])
 
 
-def replace_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``target``, replacing earlier rows and schema."""
-    df.write.mode("overwrite").format(fmt).save(target)
+VERSION_LOG = "_versions"
+
+
+def replace_table(df: DataFrame, target_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Store ``df`` as the new version of table ``name`` under ``target_dir``.
+
+    The rows go to a new folder ``<target_dir>/<name>/v<stamp>``; once they are
+    written the version is appended to the log, and the session's table
+    ``name`` (a temporary view) now reads it. Returns the version's path.
+    """
+    spark = df.sparkSession
+    root = target_dir.rstrip("/")
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}/v{stamp}"
+    df.write.mode("errorifexists").format(fmt).save(path)
+    entry = spark.createDataFrame(
+        [(name, stamp, path, fmt)], "table_name string, version string, path string, format string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
+    spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+    return path
+
+
+def current_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """The latest stored version of table ``name`` in ``target_dir``."""
+    log = spark.read.parquet(f"{target_dir.rstrip('/')}/{VERSION_LOG}")
+    latest = (log.where(F.col("table_name") == name)
+              .orderBy(F.col("version").desc()).select("path", "format").first())
+    if latest is None:
+        raise ValueError(f"no table {name!r} has been loaded into {target_dir}")
+    return spark.read.format(latest["format"]).load(latest["path"])
 
 
 def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
                 names: tuple[str, ...] | None = None) -> DataFrame:
-    """Load every known dataset found in ``source_dir`` into ``target_dir/<name>``.
+    """Load every known dataset found in ``source_dir`` as a table in ``target_dir``.
 
-    Datasets are looked up as ``<name>.parquet``, then ``<name>.csv``. Returns
+    Datasets are looked up as ``<name>.parquet``, then ``<name>.csv``. Each
+    becomes a new version of its table (see :func:`replace_table`). Returns
     (table_name, row_count), the rows written per table, read back from the
     written files (a metadata count for Parquet).
     """
@@ -71,9 +106,8 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
                 continue
         if raw is None:
             continue
-        target = f"{target_dir.rstrip('/')}/{name}"
-        replace_table(typed(raw, name), target)
-        counts.append(spark.read.parquet(target).groupBy().count()
+        stored = replace_table(typed(raw, name), target_dir, name)
+        counts.append(spark.read.parquet(stored).groupBy().count()
                       .select(F.lit(name).alias("table_name"),
                               F.col("count").alias("row_count")))
     if not counts:

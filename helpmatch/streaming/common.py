@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,19 @@ def stream_table(spark: SparkSession, path: str, name: str,
 
 
 def write_batch_version(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Store one micro-batch's output as partition ``batch_id`` of ``sink``.
+    """Store one micro-batch's output as a new attempt of batch ``batch_id`` in ``sink``.
 
-    Dynamic partition overwrite makes a replayed batch replace its own
-    partition, so a restart after a failure never stores a batch twice.
+    A batch replayed after a failure is written again beside the earlier
+    attempt rather than over it: nothing in the sink is ever deleted, and
+    :func:`stored_batches` reads only the latest attempt of each batch, so a
+    restart never stores a batch twice.
     """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
-     .parquet(sink))
+    attempt = f"a{time.time_ns():020d}"
+    df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+
+
+def stored_batches(spark: SparkSession, sink: str) -> DataFrame:
+    """Every stored batch of ``sink``, latest attempt only, with its ``batch_id``."""
+    stored = spark.read.parquet(sink)
+    latest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")

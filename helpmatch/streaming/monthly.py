@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from helpmatch.streaming.common import stream_table, write_batch_version
+from helpmatch.streaming.common import stored_batches, stream_table, write_batch_version
 
 
 def monthly_counts(applications: DataFrame) -> DataFrame:
@@ -37,6 +37,6 @@ def start_monthly_applications(spark: SparkSession, source: str, checkpoint: str
 
 def current_monthly_applications(spark: SparkSession, sink: str) -> DataFrame:
     """The latest complete table the stream has stored."""
-    stored = spark.read.parquet(sink)
+    stored = stored_batches(spark, sink)
     latest = stored.agg(F.max("batch_id")).scalar()
     return stored.where(F.col("batch_id") == latest).select("month", "amount_of_applications")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from helpmatch.operators.changes import apply_deltas, head_count_deltas
-from helpmatch.streaming.common import stream_table, write_batch_version
+from helpmatch.streaming.common import stored_batches, stream_table, write_batch_version
 
 
 def head_count_updates(changes: DataFrame, request_skill: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def start_head_counts(spark: SparkSession, source: str, help_request: DataFrame,
 
 def current_head_counts(spark: SparkSession, help_request: DataFrame, sink: str) -> DataFrame:
     """(id, number_of_volunteers): originals overlaid with the latest stored values."""
-    latest = (spark.read.parquet(sink).groupBy("id")
+    latest = (stored_batches(spark, sink).groupBy("id")
               .agg(F.max_by("number_of_volunteers", "batch_id").alias("latest"),
                    F.max(F.lit(True)).alias("stored")))
     joined = help_request.select("id", "number_of_volunteers").join(latest, "id", "left")

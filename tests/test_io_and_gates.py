@@ -6,7 +6,7 @@ import pytest
 
 from helpmatch.operators.registration import InvalidIdentityCodes, enforce_id_check
 from helpmatch.schema import SCHEMAS
-from helpmatch.sources.loading import load_tables
+from helpmatch.sources.loading import VERSION_LOG, current_table, load_tables
 from helpmatch.sources.tables import read_table
 
 from tests.conftest import rows_of
@@ -21,9 +21,30 @@ def test_load_parquet_folder_keeps_every_row(spark, data_dir, tmp_path):
     assert set(first) == set(SCHEMAS)
     for name, count in first.items():
         assert count == spark.read.parquet(os.path.join(sf, f"{name}.parquet")).count()
-        assert spark.read.parquet(f"{target}/{name}").schema == read_table(spark, sf, name).schema
-    # Loading again replaces instead of appending.
+        assert current_table(spark, target, name).schema == read_table(spark, sf, name).schema
+        assert spark.table(name).count() == count
+    # Loading again replaces instead of appending, and keeps the earlier version's files.
     assert dict(load_tables(spark, sf, target).collect()) == first
+    for name, count in first.items():
+        assert current_table(spark, target, name).count() == count
+    log = spark.read.parquet(os.path.join(target, VERSION_LOG))
+    versions = {r[0]: r[1] for r in log.groupBy("table_name").count().collect()}
+    assert versions == {name: 2 for name in first}
+    assert all(os.path.isdir(r["path"].removeprefix("file:")) for r in log.collect())
+
+
+def test_replacing_a_table_replaces_its_schema(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    target = str(tmp_path / "warehouse")
+    (src / "city.csv").write_text("id,name\n001,Alpha\n")
+    load_tables(spark, str(src), target, names=("city",))
+    # A later export of the same table with an extra column and another row.
+    (src / "city.csv").write_text("id,name,extra\n002,Beta,x\n003,Gamma,y\n")
+    load_tables(spark, str(src), target, names=("city",))
+    now = current_table(spark, target, "city")
+    assert now.columns == ["id", "name"]
+    assert rows_of(now) == [("002", "Beta"), ("003", "Gamma")]
 
 
 def test_load_csv_keeps_text_and_drops_row_numbers(spark, tmp_path):
@@ -32,7 +53,7 @@ def test_load_csv_keeps_text_and_drops_row_numbers(spark, tmp_path):
     (src / "city.csv").write_text("index,id,name\n0,001, Alpha \n1,072,Beta\n2,072,Beta\n")
     target = str(tmp_path / "warehouse")
     assert dict(load_tables(spark, str(src), target, names=("city",)).collect()) == {"city": 3}
-    stored = spark.read.parquet(f"{target}/city")
+    stored = current_table(spark, target, "city")
     assert stored.columns == ["id", "name"]
     assert rows_of(stored) == [("001", " Alpha "), ("072", "Beta"), ("072", "Beta")]
 

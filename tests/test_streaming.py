@@ -9,6 +9,7 @@ from helpmatch.operators import changes, trends
 from helpmatch.session import RECOMMENDED_CONF
 from helpmatch.sources.tables import read_tables
 from helpmatch.streaming import monthly, need_changes
+from helpmatch.streaming.common import stored_batches, write_batch_version
 
 from tests.conftest import rows_of
 
@@ -85,3 +86,14 @@ def test_head_count_stream_equals_batch(spark, data_dir, tmp_path, state_store):
     got = rows_of(need_changes.current_head_counts(spark, t.help_request, sink))
     want = rows_of(changes.requests_after_changes(t).select("id", "number_of_volunteers"))
     assert got == want
+
+
+def test_a_replayed_batch_is_stored_once(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    write_batch_version(spark.createDataFrame([(1, 10)], "month int, n bigint"), sink, 0)
+    write_batch_version(spark.createDataFrame([(1, 12)], "month int, n bigint"), sink, 1)
+    # Batch 1 replayed after a failure: the new attempt sits beside the old one.
+    write_batch_version(spark.createDataFrame([(1, 12)], "month int, n bigint"), sink, 1)
+    assert len(os.listdir(os.path.join(sink, "batch_id=1"))) == 2
+    got = rows_of(stored_batches(spark, sink).select("batch_id", "month", "n"))
+    assert got == [(0, 1, 10), (1, 1, 12)]
