@@ -55,6 +55,24 @@ def typed(raw: DataFrame, name: str) -> DataFrame:
 
 
 VERSION_LOG = "_versions"
+_LOG_SCHEMA = "table_name string, version string, path string, format string"
+
+
+def _write_version(df: DataFrame, root: str, name: str, fmt: str) -> tuple[str, str, str, str]:
+    """Write ``df`` to a new version folder of ``name``; the log entry to publish it."""
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}/v{stamp}"
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return (name, stamp, path, fmt)
+
+
+def _publish(spark: SparkSession, root: str, entries: list[tuple[str, str, str, str]],
+             schemas: dict[str, T.StructType]) -> None:
+    """Append the written versions to the log in one write; re-point the session's names."""
+    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/{VERSION_LOG}")
+    for name, _, path, fmt in entries:
+        spark.read.schema(schemas[name]).format(fmt).load(path).createOrReplaceTempView(name)
 
 
 def replace_table(df: DataFrame, target_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -64,16 +82,10 @@ def replace_table(df: DataFrame, target_dir: str, name: str, fmt: str = "parquet
     written the version is appended to the log, and the session's table
     ``name`` (a temporary view) now reads it. Returns the version's path.
     """
-    spark = df.sparkSession
     root = target_dir.rstrip("/")
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/{name}/v{stamp}"
-    df.write.mode("errorifexists").format(fmt).save(path)
-    entry = spark.createDataFrame(
-        [(name, stamp, path, fmt)], "table_name string, version string, path string, format string")
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
-    spark.read.format(fmt).load(path).createOrReplaceTempView(name)
-    return path
+    entry = _write_version(df, root, name, fmt)
+    _publish(df.sparkSession, root, [entry], {name: df.schema})
+    return entry[2]
 
 
 def current_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
@@ -91,11 +103,13 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     """Load every known dataset found in ``source_dir`` as a table in ``target_dir``.
 
     Datasets are looked up as ``<name>.parquet``, then ``<name>.csv``. Each
-    becomes a new version of its table (see :func:`replace_table`). Returns
+    becomes a new version of its table (see :func:`replace_table`); the new
+    versions are logged together after the last one is written. Returns
     (table_name, row_count), the rows written per table, read back from the
     written files (a metadata count for Parquet).
     """
-    counts = []
+    root = target_dir.rstrip("/")
+    entries = []
     for name in names or tuple(SCHEMAS):
         raw = None
         for fmt in ("parquet", "csv"):
@@ -104,12 +118,13 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
                 break
             except AnalysisException:
                 continue
-        if raw is None:
-            continue
-        stored = replace_table(typed(raw, name), target_dir, name)
-        counts.append(spark.read.parquet(stored).groupBy().count()
-                      .select(F.lit(name).alias("table_name"),
-                              F.col("count").alias("row_count")))
-    if not counts:
+        if raw is not None:
+            entries.append(_write_version(typed(raw, name), root, name, "parquet"))
+    if not entries:
         raise ValueError(f"no known dataset in {source_dir}")
+    # Published together once every table is written: a failed load changes nothing.
+    _publish(spark, root, entries, SCHEMAS)
+    counts = [spark.read.schema(SCHEMAS[name]).parquet(path).groupBy().count()
+              .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
+              for name, _, path, _ in entries]
     return reduce(DataFrame.unionByName, counts)
