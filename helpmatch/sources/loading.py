@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpmatch.schema import ROW_NUMBER_COLUMNS, SCHEMAS
+from helpmatch.sources.tables import TableSet
 
 
 def _read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str) -> DataFrame:
@@ -128,3 +129,19 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
               .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
               for name, _, path, _ in entries]
     return reduce(DataFrame.unionByName, counts)
+
+
+def read_warehouse(spark: SparkSession, target_dir: str) -> TableSet:
+    """The latest loaded version of every table in ``target_dir``, for the jobs.
+
+    The version log is reduced to one row per table name (at most one per
+    declared table) before it reaches the driver.
+    """
+    log = spark.read.parquet(f"{target_dir.rstrip('/')}/{VERSION_LOG}")
+    latest = (log.groupBy("table_name")
+              .agg(F.max_by(F.struct("path", "format"), "version").alias("v"))
+              .select("table_name", "v.path", "v.format").collect())
+    frames = {r["table_name"]: spark.read.schema(SCHEMAS[r["table_name"]])
+              .format(r["format"]).load(r["path"])
+              for r in latest if r["table_name"] in SCHEMAS}
+    return TableSet.from_frames(spark, frames)

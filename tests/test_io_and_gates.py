@@ -6,7 +6,9 @@ import pytest
 
 from helpmatch.operators.registration import InvalidIdentityCodes, enforce_id_check
 from helpmatch.schema import SCHEMAS
-from helpmatch.sources.loading import VERSION_LOG, current_table, load_tables
+from helpmatch.operators import scoring
+from helpmatch.sources.loading import VERSION_LOG, current_table, load_tables, read_warehouse
+from helpmatch.sources.tables import read_tables
 from helpmatch.sources.tables import read_table
 
 from tests.conftest import rows_of
@@ -33,6 +35,15 @@ def test_load_parquet_folder_keeps_every_row(spark, data_dir, tmp_path):
     assert all(os.path.isdir(r["path"].removeprefix("file:")) for r in log.collect())
 
 
+def test_jobs_run_on_the_loaded_warehouse(spark, data_dir, tmp_path):
+    sf = os.path.join(data_dir, "sf0.001")
+    target = str(tmp_path / "warehouse")
+    load_tables(spark, sf, target).collect()
+    load_tables(spark, sf, target).collect()
+    loaded = read_warehouse(spark, target)
+    assert rows_of(scoring.top_candidates(loaded)) == rows_of(scoring.top_candidates(read_tables(spark, sf)))
+
+
 def test_replacing_a_table_replaces_its_schema(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
