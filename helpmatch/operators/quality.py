@@ -67,17 +67,28 @@ def reference_audit(t: TableSet) -> DataFrame:
     """(table_name, column_name, value, row_count) for values that refer to nothing.
 
     Each referring column is counted per value first (so a hot value is one
-    row before any join), then anti-joined to the ids of its entity table.
+    row before any join). The counts of all columns that point at the same
+    entity table are then looked up together, once per entity table: a left
+    join to the ids with a hit marker, keeping the rows without a hit. That
+    is an anti join whose result cannot change if an id were stored twice,
+    and, unlike an anti join, the optimizer keeps it above the union, so
+    each entity table is read and shuffled once.
     """
     parts = []
-    for table, column, target in REFERENCES:
-        ids = t.table(target).select(F.col("id").alias("ref"))
-        counts = (t.table(table).where(F.col(column).isNotNull())
+    for target in dict.fromkeys(ref for _, _, ref in REFERENCES):
+        counts = [t.table(table).where(F.col(column).isNotNull())
                   .groupBy(F.col(column).alias("ref"))
-                  .agg(F.count(F.lit(1)).alias("row_count")))
-        parts.append(counts.join(ids, "ref", "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col("ref").cast("string").alias("value"), "row_count"))
+                  .agg(F.count(F.lit(1)).alias("row_count"))
+                  .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                          "ref", "row_count")
+                  for table, column, ref in REFERENCES if ref == target]
+        ids = t.table(target).select(F.col("id").alias("ref"), F.lit(True).alias("_hit"))
+        # Compared in the id's own type; written as text only afterwards.
+        parts.append(reduce(DataFrame.unionByName, counts)
+                     .join(ids, "ref", "left")
+                     .where(F.col("_hit").isNull())
+                     .select("table_name", "column_name",
+                             F.col("ref").cast("string").alias("value"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
 
