@@ -35,10 +35,18 @@ EXTENSION_DAYS = 7
 
 
 def _chosen_requests(t: TableSet, request_ids) -> DataFrame:
+    """The requests to staff: all, a few ids given as a list, or a DataFrame of ids.
+
+    A DataFrame (one column of request ids) is applied as a semi join, so a
+    selection of millions of requests never becomes a literal in the plan.
+    """
     requests = t.help_request
-    if request_ids is not None:
-        requests = requests.where(F.col("id").isin(list(request_ids)))
-    return requests
+    if request_ids is None:
+        return requests
+    if isinstance(request_ids, DataFrame):
+        chosen = request_ids.select(F.col(request_ids.columns[0]).alias("id"))
+        return requests.join(chosen, "id", "left_semi")
+    return requests.where(F.col("id").isin(list(request_ids)))
 
 
 def _outcome(total: F.Column, minimum: F.Column, deadline: F.Column, as_of) -> F.Column:

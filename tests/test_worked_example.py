@@ -113,3 +113,10 @@ def test_need_changes_add_differences(spark):
 def test_city_reports(t):
     assert rows_of(cities.volunteers_per_city(t)) == [("Alpha", 2), ("Beta", 2), ("Gamma", 1)]
     assert rows_of(cities.applicants_per_city(t)) == [("Alpha", 3), ("Beta", 3), ("Gamma", 1)]
+
+
+def test_staffing_chosen_requests_as_list_or_frame(spark, t):
+    by_list = rows_of(staffing.staffing_outcomes(t, AS_OF, request_ids=[2, 4]))
+    ids = spark.createDataFrame([(2,), (4,), (4,), (99,)], "request_id bigint")
+    by_frame = rows_of(staffing.staffing_outcomes(t, AS_OF, request_ids=ids))
+    assert by_list == by_frame == [(2, 9, 2, "extended"), (4, 5, 2, "rolled_back")]
