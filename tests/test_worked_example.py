@@ -120,3 +120,16 @@ def test_staffing_chosen_requests_as_list_or_frame(spark, t):
     ids = spark.createDataFrame([(2,), (4,), (4,), (99,)], "request_id bigint")
     by_frame = rows_of(staffing.staffing_outcomes(t, AS_OF, request_ids=ids))
     assert by_list == by_frame == [(2, 9, 2, "extended"), (4, 5, 2, "rolled_back")]
+
+
+def test_views_answer_sql(spark, t):
+    from helpmatch.plans.views import register_views
+
+    register_views(t, AS_OF)
+    assert (rows_of(spark.sql("SELECT * FROM most_suited_for"))
+            == rows_of(matching.most_suited_for(t)))
+    assert (rows_of(spark.sql("SELECT * FROM avg_per_beneficiary"))
+            == rows_of(reports.avg_per_beneficiary(t, AS_OF)))
+    top = spark.sql("SELECT request_id, max(suited_skill) AS best FROM most_suited_for "
+                    "GROUP BY request_id ORDER BY request_id DESC").collect()
+    assert [r["request_id"] for r in top] == sorted({r["request_id"] for r in top}, reverse=True)
