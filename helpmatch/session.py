@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
 # measured shuffle sizes (broadcasting a side only when it is measured to be
 # small), splits skewed join partitions and coalesces small ones. Streaming
@@ -57,6 +61,12 @@ def shared_dir(spark: SparkSession) -> str:
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # In local mode the one machine is the whole cluster, so a folder of
+        # its own is shared by every task; on a cluster the setting is required.
+        found = tempfile.mkdtemp(prefix="helpmatch-")
+        spark.sparkContext.setCheckpointDir(found)
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", found)
     if not found:
         raise ValueError(
             "spark.checkpoint.dir is not set; name a shared folder for job output")
