@@ -334,3 +334,69 @@ SELECT coalesce(h.skill_name, d.skill_name) AS skill_name, coalesce(h.holders, 0
             THEN CAST(coalesce(h.holders, 0) AS DOUBLE) / d.people_needed END AS holders_per_need
 FROM h FULL JOIN d ON h.skill_name = d.skill_name
 """
+
+
+def request_fill_status(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per request: how far it is from being staffed.
+
+    Columns: request_id, title, wanted (``number_of_volunteers``), applicants
+    (distinct volunteers with a valid application), assigned (distinct
+    volunteers in ``volunteer_assignment``), reachable (distinct volunteers
+    who are either), is_open (``as_of`` before the registration deadline; a
+    NULL deadline is closed), missing (wanted less assigned, at least 0;
+    NULL without a head count) and
+    status: 'unknown' without a head count, 'filled' when assigned reaches
+    it, 'short' when the reachable volunteers could still fill it,
+    'unfillable' when even they would not. Pairs are counted per request
+    before the join, so a campaign's applications reach it as one row.
+    """
+    applied = applicant_pairs(t, valid_only=True)
+    staffed = t.volunteer_assignment.select("request_id", "volunteer_id").distinct()
+    people = (applied.withColumn("_applied", F.lit(1)).withColumn("_assigned", F.lit(0))
+              .unionByName(staffed.withColumn("_applied", F.lit(0)).withColumn("_assigned", F.lit(1)))
+              .groupBy("request_id", "volunteer_id")
+              .agg(F.max("_applied").alias("_applied"), F.max("_assigned").alias("_assigned"))
+              .groupBy("request_id")
+              .agg(F.sum("_applied").alias("applicants"), F.sum("_assigned").alias("assigned"),
+                   F.count(F.lit(1)).alias("reachable")))
+    requests = t.help_request.select(F.col("id").alias("request_id"), "title",
+                                     F.col("number_of_volunteers").alias("wanted"),
+                                     "register_by_date")
+    joined = requests.join(people, "request_id", "left")
+    wanted = F.col("wanted")
+    got, pool, reach = (F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+                        for c in ("assigned", "applicants", "reachable"))
+    status = (F.when(wanted.isNull(), F.lit("unknown"))
+              .when(got >= wanted, F.lit("filled"))
+              .when(reach >= wanted, F.lit("short"))
+              .otherwise(F.lit("unfillable")))
+    is_open = F.coalesce(as_date(as_of) < F.col("register_by_date"), F.lit(False))
+    return joined.select(
+        "request_id", "title", "wanted", pool.alias("applicants"), got.alias("assigned"),
+        reach.alias("reachable"), is_open.alias("is_open"),
+        F.when(wanted.isNotNull(), F.greatest(wanted - got, F.lit(0)))
+        .cast("bigint").alias("missing"),
+        status.alias("status"))
+
+
+REQUEST_FILL_STATUS_SQL = f"""
+WITH ap AS (SELECT DISTINCT request_id, volunteer_id FROM volunteer_application WHERE is_valid),
+asg AS (SELECT DISTINCT request_id, volunteer_id FROM volunteer_assignment),
+cnt AS (SELECT request_id,
+               count(*) FILTER (WHERE volunteer_id IN (SELECT volunteer_id FROM ap a
+                                                       WHERE a.request_id = u.request_id)) AS applicants,
+               count(*) FILTER (WHERE volunteer_id IN (SELECT volunteer_id FROM asg s
+                                                       WHERE s.request_id = u.request_id)) AS assigned,
+               count(*) AS reachable
+        FROM (SELECT * FROM ap UNION SELECT * FROM asg) u GROUP BY request_id),
+j AS (SELECT r.id AS request_id, r.title, r.number_of_volunteers AS wanted,
+             coalesce(c.applicants, 0) AS applicants, coalesce(c.assigned, 0) AS assigned,
+             coalesce(c.reachable, 0) AS reachable,
+             coalesce(DATE '{DEFAULT_AS_OF}' < r.register_by_date, false) AS is_open
+      FROM help_request r LEFT JOIN cnt c ON c.request_id = r.id)
+SELECT request_id, title, wanted, applicants, assigned, reachable, is_open,
+       CASE WHEN wanted IS NOT NULL THEN greatest(wanted - assigned, 0) END AS missing,
+       CASE WHEN wanted IS NULL THEN 'unknown' WHEN assigned >= wanted THEN 'filled'
+            WHEN reachable >= wanted THEN 'short' ELSE 'unfillable' END AS status
+FROM j
+"""

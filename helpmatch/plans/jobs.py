@@ -82,6 +82,10 @@ def skill_supply_demand(spark, tables_dir):
     return reports.skill_supply_demand(_t(spark, tables_dir))
 
 
+def request_fill_status(spark, tables_dir):
+    return reports.request_fill_status(_t(spark, tables_dir))
+
+
 # Matching
 
 def applicant_skill_matches(spark, tables_dir):

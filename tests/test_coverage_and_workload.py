@@ -127,3 +127,21 @@ def test_skill_supply_demand(spark):
     assert rows_of(reports.skill_supply_demand(t)) == [
         ("FirstAid", 1, 0, 0, None), ("Rescue", 2, 1, 4, 0.5), ("Sign", 0, 1, 0, None),
         ("rescue", 1, 0, 0, None)]
+
+
+def test_request_fill_status(spark):
+    requests = [(1, "a needed", 1, 3, 1, None, None, d(6, 20)),
+                (2, "b needed", 1, 2, 1, None, None, d(5, 1)),
+                (3, "c needed", 1, None, 1, None, None, None),
+                (4, "d needed", 1, 4, 1, None, None, d(7, 1))]
+    apps = [(1, 1, "v1", ts(5, 1), True), (2, 1, "v1", ts(5, 2), True),    # v1 also assigned
+            (3, 1, "v2", ts(5, 3), True), (4, 1, "v3", ts(5, 3), False),
+            (5, 2, "v1", ts(5, 3), True), (6, 4, "v5", ts(5, 3), True)]
+    assigned = [(1, "v1"), (1, "v4"), (2, "v1"), (2, "v2"), (2, "v2"), (3, "v9")]
+    t = example_tables(spark, help_request=requests, volunteer_application=apps,
+                       volunteer_assignment=assigned)
+    assert rows_of(reports.request_fill_status(t)) == [
+        (1, "a needed", 3, 2, 2, 3, True, 1, "short"),
+        (2, "b needed", 2, 1, 2, 2, False, 0, "filled"),
+        (3, "c needed", None, 0, 1, 1, False, None, "unknown"),
+        (4, "d needed", 4, 1, 0, 1, True, 4, "unfillable")]

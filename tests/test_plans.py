@@ -17,7 +17,7 @@ REPORTS = ["applicant_skill_matches", "skill_shortfall", "eligible_requests", "i
            "requests_by_priority", "city_request_priorities", "monthly_gap", "reference_audit",
            "assign_volunteers_people_count", "avg_per_beneficiary", "travel_scores",
            "city_coverage_gaps", "beneficiary_fill_rate", "volunteer_workload", "signup_funnel",
-           "application_latency", "skill_supply_demand"]
+           "application_latency", "skill_supply_demand", "request_fill_status"]
 
 
 def plan_of(df):
