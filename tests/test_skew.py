@@ -100,3 +100,32 @@ def test_hot_volunteer_workload_is_whole(spark):
         pairs = int((overlap.sum() - len(idx)) // 2)
         depth = max(int(((s <= d) & (d <= e)).sum()) for d in range(0, 70))
         assert got[vid] == (len(idx), len(idx), pairs, depth, depth > 1)
+
+
+def test_hot_request_fill_status_is_whole(spark, skew_conf):
+    """A made-up campaign request receiving a third of all applications, counted whole."""
+    from helpmatch.operators import reports
+
+    n = 30000
+    apps = spark.range(n).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 500).cast("bigint")
+        .alias("request_id"),
+        F.concat(F.lit("v"), (F.col("id") % 4001).cast("string")).alias("volunteer_id"),
+        F.lit(None).cast("timestamp_ntz").alias("modified"),
+        (F.col("id") % 7 != 0).alias("is_valid"))
+    requests = spark.range(500).select(
+        F.col("id"), F.lit("r").alias("title"), (F.col("id") % 50 + 1).alias("number_of_volunteers"))
+    assigned = apps.where("id % 11 = 0").select("request_id", "volunteer_id").distinct()
+    t = TableSet.from_frames(spark, {"volunteer_application": apps, "help_request": requests,
+                                     "volunteer_assignment": assigned})
+    got = {r["request_id"]: (r["applicants"], r["assigned"], r["reachable"])
+           for r in reports.request_fill_status(t).collect()}
+    valid = apps.where("is_valid").select("request_id", "volunteer_id").distinct()
+    want_apps = dict(valid.groupBy("request_id").count().collect())
+    want_assigned = dict(assigned.groupBy("request_id").count().collect())
+    want_reach = dict(valid.unionByName(assigned).distinct().groupBy("request_id").count().collect())
+    assert len(got) == 500
+    for rid, (a, s, r) in got.items():
+        assert (a, s, r) == (want_apps.get(rid, 0), want_assigned.get(rid, 0), want_reach.get(rid, 0))
+    assert got[0][0] > 3000
