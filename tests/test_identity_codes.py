@@ -1,8 +1,11 @@
+"""The identity-code check: every failure reason, in the order they are tested."""
+
 import pytest
 from pyspark.sql import types as T
 
 from helpmatch.functions.identity import id_failure_reason
 
+# Identity codes below are made up for the test, each with the first reason it fails.
 CASES = [
     ("111111-111C", None),
     ("111111A111C", None),
