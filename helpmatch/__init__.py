@@ -8,8 +8,10 @@ spread over cities and months, which identity codes are broken, and how the
 tables change when requests are staffed, volunteers register or skill needs
 are edited.
 
-Every job is a pure function from DataFrames to DataFrames built from the
+Every report is a function from DataFrames to DataFrames built from the
 DataFrame API, so Catalyst plans it and the work runs on the executors.
+Updates and loads decide everything before writing, write new tables into
+fresh folders and never delete or overwrite what is already stored.
 """
 
 __version__ = "0.1.0"
