@@ -37,7 +37,7 @@ class WordTokens(dict):
     merge rules, all others through the whole tokenizer.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
