@@ -17,14 +17,14 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
+def store(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
     The files outlive lost executors, and later jobs read them in place of
     computing the rows again.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -68,3 +68,17 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         out = out * _MULTIPLIER + hashes[i:i + n]
     return mixed(out)
+
+
+def minimisers(grams: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` consecutive hashes, the place of the least (the first of equals).
+
+    The choice depends on the content alone, so equal passages choose alike.
+    """
+    if len(grams) < window:
+        return np.empty(0, np.int64)
+    parts = []
+    for i in range(0, len(grams) - window + 1, 1 << 16):
+        part = np.lib.stride_tricks.sliding_window_view(grams[i:i + (1 << 16) + window - 1], window)
+        parts.append(part.argmin(axis=1) + np.arange(i, i + len(part)))
+    return np.concatenate(parts)
