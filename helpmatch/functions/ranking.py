@@ -2,8 +2,8 @@
 
 A window with an ORDER BY and no PARTITION BY sends every row to a single task.
 Here the rows are range-partitioned on the order instead, each partition is
-sorted and numbered locally, and a table with one row per partition turns the
-local numbers into global ones.
+sorted, numbered locally and stored, and a table with one row per partition turns
+the local numbers into global ones.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpmatch.session import fresh_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -25,7 +27,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_rowid", F.monotonically_increasing_id()))
-    ranged = (ranged
+    # Stored once: computed again, a range partitioning draws another sample and
+    # other boundaries, and the offsets would not fit the numbers.
+    path = fresh_dir(spark, "positions")
+    ranged.write.parquet(path)
+    ranged = (spark.read.schema(ranged.schema).parquet(path)
               .withColumn("_part", F.shiftright(F.col("_rowid"), _LOCAL_BITS))
               .withColumn("_local", F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     # One row per partition: a proven size bound, so broadcasting it is safe.

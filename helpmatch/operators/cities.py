@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpmatch.operators.relations import applicant_pairs, existing_volunteers
+from helpmatch.operators.relations import applicant_pairs, exact_if_small, existing_volunteers
 from helpmatch.operators.reports import SKETCH_LG_K
 from helpmatch.sources.tables import TableSet
 
@@ -33,13 +33,6 @@ def volunteers_per_city(t: TableSet) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("volunteer_amount")))
 
 
-VOLUNTEERS_PER_CITY_SQL = """
-SELECT c.name AS city, count(v.name) AS volunteer_amount
-FROM volunteer_range vr JOIN volunteer v ON v.id = vr.volunteer_id JOIN city c ON c.id = vr.city_id
-GROUP BY c.name
-"""
-
-
 def volunteers_per_city_by_id(t: TableSet) -> DataFrame:
     """(city_id, city, volunteer_amount): distinct existing volunteers per known city id."""
     per_id = (t.volunteer_range.select("volunteer_id", "city_id").distinct()
@@ -71,21 +64,13 @@ def applicants_per_city(t: TableSet) -> DataFrame:
             .agg(F.countDistinct("volunteer_id").alias("applicant_amount")))
 
 
-APPLICANTS_PER_CITY_SQL = """
-SELECT c.name AS city, count(DISTINCT va.volunteer_id) AS applicant_amount
-FROM request_location rl JOIN volunteer_application va ON va.request_id = rl.request_id
-JOIN city c ON c.id = rl.city_id
-GROUP BY c.name
-"""
-
-
 def approx_applicants_per_city(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """(city, estimated_applicants): sketch-based distinct applicants per city name.
 
     Each request gets one HyperLogLog sketch of its applicants; sketches are
     copied to the request's cities and merged per city name. Applications
     never fan out over locations, which is what makes the estimate cheap for a
-    campaign located in dozens of cities.
+    campaign located in dozens of cities. Counts below 100 are exact.
     """
     per_request = (t.volunteer_application.groupBy("request_id")
                    .agg(F.hll_sketch_agg("volunteer_id", lg_k).alias("sketch")))
@@ -93,10 +78,11 @@ def approx_applicants_per_city(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataFram
               .join(_cities(t), "city_id")
               .select("request_id", "city")
               .distinct())
-    return (places.join(per_request, "request_id")
-            .groupBy("city")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
-                 .alias("estimated_applicants")))
+    estimates = (places.join(per_request, "request_id")
+                 .groupBy("city")
+                 .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
+                      .alias("estimated_applicants")))
+    return exact_if_small(estimates, _located_applicants(t), "city")
 
 
 def city_supply_vs_applicants(t: TableSet) -> DataFrame:
@@ -107,8 +93,16 @@ def city_supply_vs_applicants(t: TableSet) -> DataFrame:
             .select("city", "volunteer_amount", "applicant_amount"))
 
 
-CITY_SUPPLY_VS_APPLICANTS_SQL = f"""
-WITH s AS ({VOLUNTEERS_PER_CITY_SQL}), d AS ({APPLICANTS_PER_CITY_SQL})
+CITY_SUPPLY_VS_APPLICANTS_SQL = """
+WITH held AS (SELECT city_id, count(*) AS n FROM volunteer_range
+              WHERE volunteer_id IN (SELECT id FROM volunteer WHERE name IS NOT NULL) GROUP BY city_id),
+s AS (SELECT name AS city, sum(coalesce(n, 0)) AS volunteer_amount FROM city LEFT JOIN held ON city_id = id
+      WHERE id IN (SELECT city_id FROM volunteer_range WHERE volunteer_id IN (SELECT id FROM volunteer))
+      GROUP BY name),
+places AS (SELECT DISTINCT request_id, name AS city FROM request_location, city WHERE city_id = id),
+d AS (SELECT city, count(*) AS applicant_amount
+      FROM (SELECT DISTINCT city, volunteer_id FROM places JOIN volunteer_application USING (request_id))
+      GROUP BY city)
 SELECT s.city, s.volunteer_amount, d.applicant_amount
 FROM s JOIN d ON s.city IS NOT DISTINCT FROM d.city
 """

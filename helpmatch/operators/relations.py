@@ -68,3 +68,17 @@ def existing_requests(t: TableSet) -> DataFrame:
 def existing_volunteers(t: TableSet) -> DataFrame:
     """Ids of the volunteers in ``volunteer``."""
     return t.volunteer.select(F.col("id").alias("volunteer_id"))
+
+
+def exact_if_small(estimates: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``estimates`` with exact distinct volunteers in ``rows`` where few are estimated.
+
+    Only groups of a bounded size are counted exactly; 150 is far enough above
+    100 for the sketch's error.
+    """
+    small = estimates.where("estimated_applicants < 150").select(F.col(key).alias("_key"))
+    counts = (rows.join(small, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+              .groupBy(F.col(key).alias("_key")).agg(F.countDistinct("volunteer_id").alias("_exact")))
+    return (estimates.join(counts, F.col(key).eqNullSafe(F.col("_key")), "left")
+            .select(key, F.coalesce(F.col("_exact").cast("double"), "estimated_applicants")
+                    .alias("estimated_applicants")))

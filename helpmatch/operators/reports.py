@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from helpmatch.functions.dates import age_in_years, as_date
 from helpmatch.functions.ranking import with_position
 from helpmatch.operators.matching import DEFAULT_AS_OF
-from helpmatch.operators.relations import applicant_pair_counts, applicant_pairs, valid_applications
+from helpmatch.operators.relations import (
+    applicant_pair_counts, applicant_pairs, exact_if_small, valid_applications)
 from helpmatch.sources.tables import TableSet
 
 # Precision of the HyperLogLog sketches behind the estimated counts: 2^14
@@ -200,11 +201,13 @@ def approx_applicants_per_request(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataF
     """(request_id, estimated_applicants): sketch-based distinct applicant count.
 
     One HyperLogLog sketch per request, merged map-side, so a campaign with
-    millions of applications costs one small sketch per task.
+    millions of applications costs one small sketch per task. Counts below
+    100 are exact.
     """
-    return (t.volunteer_application.groupBy("request_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_k))
-                 .cast("double").alias("estimated_applicants")))
+    estimates = (t.volunteer_application.groupBy("request_id")
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_k))
+                      .cast("double").alias("estimated_applicants")))
+    return exact_if_small(estimates, t.volunteer_application, "request_id")
 
 
 def beneficiary_fill_rate(t: TableSet) -> DataFrame:
@@ -260,24 +263,26 @@ def application_latency(t: TableSet) -> DataFrame:
     start). Columns: request_id, applications, median_lead_days and
     p10_lead_days (exact percentiles, interpolated; the 10th percentile is
     the last-minute tail), min_lead_days, max_lead_days and after_start
-    (applications changed after the start date). Lead days are whole days within the
-    calendar span, so each request's percentile state is a small map of
-    day counts, merged map-side even for a campaign with a tenth of all
-    applications.
+    (applications changed after the start date). Applications are
+    counted per request and day first, so a campaign with a tenth of all
+    applications sends a row per day to the join.
     """
     starts = (t.help_request.where(F.col("start_date").isNotNull())
               .select(F.col("id").alias("request_id"), "start_date"))
     lead = F.datediff(F.col("start_date"), F.to_date("modified"))
+    # One row per request and day before the join, however many apply.
     dated = (valid_applications(t).where(F.col("modified").isNotNull())
+             .groupBy("request_id", F.to_date("modified").alias("modified"))
+             .agg(F.count(F.lit(1)).alias("n"))
              .join(starts, "request_id")
-             .select("request_id", lead.alias("lead")))
+             .select("request_id", "n", lead.alias("lead")))
     return dated.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("applications"),
-        F.percentile("lead", 0.5).alias("median_lead_days"),
-        F.percentile("lead", 0.1).alias("p10_lead_days"),
+        F.sum("n").alias("applications"),
+        F.percentile("lead", 0.5, F.col("n")).alias("median_lead_days"),
+        F.percentile("lead", 0.1, F.col("n")).alias("p10_lead_days"),
         F.min("lead").alias("min_lead_days"),
         F.max("lead").alias("max_lead_days"),
-        F.count(F.when(F.col("lead") < 0, F.lit(1))).alias("after_start"))
+        F.sum(F.when(F.col("lead") < 0, F.col("n")).otherwise(0)).alias("after_start"))
 
 
 APPLICATION_LATENCY_SQL = """

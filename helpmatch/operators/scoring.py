@@ -76,8 +76,11 @@ def applicant_skill_points(t: TableSet) -> DataFrame:
     Applications count whether valid or not; repeat applications and extra
     shared cities do not multiply. Pairs holding no listed skill are absent.
     """
-    pairs = in_range_applicant_pairs(t).join(existing_requests(t), "request_id", "left_semi")
-    listed = t.request_skill.select("request_id", "skill_name", "value").distinct()
+    pairs = in_range_applicant_pairs(t)
+    # Filtering the short side leaves one join on request_id between two shuffles, so
+    # that a request with very many applicants can be split.
+    listed = (t.request_skill.select("request_id", "skill_name", "value").distinct()
+              .join(existing_requests(t), "request_id", "left_semi"))
     holds = t.skill_assignment.select("volunteer_id", "skill_name")
     liked = (t.interest_assignment
              .select("volunteer_id", F.col("interest_name").alias("skill_name"))

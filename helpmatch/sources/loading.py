@@ -32,7 +32,10 @@ def _read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str) -> Data
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         # Every column as text: the declared cast decides the type, not inference.
-        return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+        # Fields may hold line breaks, so a file is read whole by one task: load
+        # large datasets from Parquet.
+        return (spark.read.option("header", "true").option("inferSchema", "false")
+                .option("escape", '"').option("multiLine", "true").csv(path))
     return spark.read.format(fmt).load(path)
 
 
@@ -41,8 +44,16 @@ def _cast_column(raw: DataFrame, field: T.StructField):
     source = raw.schema[field.name].dataType
     if isinstance(field.dataType, T.ArrayType) and isinstance(source, T.StringType):
         # A list written to CSV as JSON text.
-        return F.from_json(col, field.dataType).alias(field.name)
-    return col.cast(field.dataType).alias(field.name)
+        cast = F.from_json(col, field.dataType)
+    elif source == field.dataType:
+        return col.alias(field.name)
+    else:
+        cast = col.try_cast(field.dataType)
+    # Fails whatever the session's ANSI setting is.
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name}: cannot be read as "
+                                         f"{field.dataType.simpleString()}: "), col.cast("string")))
+    return (F.when(col.isNotNull() & cast.isNull(), wrong.cast(field.dataType)).otherwise(cast)
+            .alias(field.name))
 
 
 def typed(raw: DataFrame, name: str) -> DataFrame:
@@ -117,8 +128,9 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
             try:
                 raw = _read_raw(spark, source_dir, name, fmt)
                 break
-            except AnalysisException:
-                continue
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         if raw is not None:
             entries.append(_write_version(typed(raw, name), root, name, "parquet"))
     if not entries:

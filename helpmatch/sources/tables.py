@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from helpmatch.schema import SCHEMAS
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table ``name`` in order, cast to their types."""
+def conform(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
+    """Select the declared columns of table ``name`` in order, cast to their types.
+
+    Missing columns are NULL, or an error if ``strict``.
+    """
     schema = SCHEMAS[name]
     present = set(df.columns)
+    if missing := [f.name for f in schema.fields if strict and f.name not in present]:
+        raise ValueError(f"{name}: missing columns {missing}")
     cols = []
     for field in schema.fields:
         if field.name in present:
@@ -29,22 +34,11 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               infer: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.<fmt>``.
-
-    Parquet is read with the declared schema, so no file footer has to be
-    opened to plan the query; ``infer=True`` reads the stored schema instead
-    and casts it (for files written with other types).
-    """
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.<fmt>``; a missing column is an error."""
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    if fmt == "csv":
-        raw = spark.read.option("header", "true").csv(path)
-    elif infer:
-        raw = spark.read.format(fmt).load(path)
-    else:
-        raw = spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
-    return conform(raw, name)
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    return conform(reader.format(fmt).load(path), name, strict=True)
 
 
 class TableSet:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from helpmatch.operators import cities, reports
-from helpmatch.sources.tables import read_tables
+from helpmatch.sources.tables import TableSet, read_tables
 
 
 def _check(estimates, exact):
@@ -33,3 +33,12 @@ def test_applicants_per_city(spark, data_dir):
     exact = {r[0]: r[1] for r in cities.applicants_per_city(t).collect()}
     assert max(exact.values()) >= 100
     _check(est, exact)
+
+
+def test_many_groups_just_below_a_hundred_are_exact(spark):
+    applications = spark.range(0, 2000 * 99).select(
+        (F.col("id") / 99).cast("bigint").alias("request_id"),
+        F.concat(F.lit("v"), F.col("id")).alias("volunteer_id"))
+    t = TableSet.from_frames(spark, {"volunteer_application": applications})
+    wrong = reports.approx_applicants_per_request(t).where("estimated_applicants != 99")
+    assert wrong.count() == 0

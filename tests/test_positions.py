@@ -26,3 +26,15 @@ def test_positions_match_row_number_with_ties(spark):
 def test_positions_of_an_empty_frame(spark):
     df = spark.range(0).select(F.col("id").alias("key"))
     assert with_position(df, [F.col("key")]).count() == 0
+
+
+def test_positions_of_many_rows_with_other_columns(spark):
+    # More rows per partition than a range sample holds, and a column outside the order.
+    df = (spark.range(0, 300_000, numPartitions=4)
+          .select((F.xxhash64("id") % 1_000_003).alias("key"), F.col("id"),
+                  F.concat(F.lit("title "), F.col("id")).alias("title")))
+    got = with_position(df, [F.col("key"), F.col("id")], num_partitions=16)
+    want = df.withColumn("want", F.row_number().over(Window.orderBy("key", "id")))
+    both = got.join(want.select("id", "want"), "id")
+    assert both.count() == 300_000
+    assert both.where("position != want").count() == 0
