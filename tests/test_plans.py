@@ -47,8 +47,10 @@ def test_filter_and_columns_reach_the_scan(spark, data_dir):
 
 
 def test_positions_avoid_a_single_task_window(spark, data_dir):
-    plan = plan_of(jobs.requests_by_priority(spark, os.path.join(data_dir, "sf0.001")))
-    assert "rangepartitioning" in plan
+    ranked = jobs.requests_by_priority(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(ranked)
+    # The rows were numbered and stored by several tasks, one file each.
+    assert len(ranked.inputFiles()) > 1
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 
