@@ -8,7 +8,7 @@ import xxhash
 
 from helpmatch.llm.decontamination import with_benchmark_matches
 from helpmatch.llm.repeated_passages import repeated_passages
-from helpmatch.llm.shared_windows import without_repeats
+from helpmatch.llm.shared_windows import frequent_hashes, without_repeats
 from helpmatch.llm.simhash import near_duplicates, simhash
 
 
@@ -39,8 +39,11 @@ def test_words_under_repeated_windows_go(spark):
             if seen[tuple(w[k:k + width])] > 1:
                 gone.update(range(k, k + width))
         want[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
-    got = {r[0]: tuple(r)[1:] for r in without_repeats(docs, width=width).collect()}
-    assert got == want and any(n for _, n, _ in want.values())
+    assert any(n for _, n, _ in want.values())
+    assert len(frequent_hashes(docs, width, fraction=0.9)) > 20
+    for fraction in (0.005, 0.9):  # without and with passages known to be frequent
+        rows = without_repeats(docs, width=width, fraction=fraction).collect()
+        assert {r[0]: tuple(r)[1:] for r in rows} == want
 
 
 def test_odd_rows_keep_their_words_or_count_as_copies(odd_docs):
