@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from helpmatch.operators import (
-    changes, cities, matching, quality, registration, reports, scoring, staffing, trends)
+    changes, cities, matching, quality, registration, reports, scoring, staffing, trends,
+    volunteers)
 from helpmatch.plans import nightly, views
 from helpmatch.session import fixed_dir, fresh_dir
 from helpmatch.sources.loading import load_tables as _load_tables
+from helpmatch.sources.loading import load_undeclared_tables
 from helpmatch.sources.tables import read_tables
 from helpmatch.streaming import monthly, need_changes
 
@@ -31,6 +33,13 @@ def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_tables(spark, tables_dir, fixed_dir(spark, "warehouse"))
 
 
+def load_other_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the folder's order, event and text datasets, whose schemas are not declared."""
+    return load_undeclared_tables(spark, tables_dir, fixed_dir(spark, "warehouse"), [
+        "nation", "region", "customer", "supplier", "part", "orders", "lineitem", "events",
+        "documents", "embeddings", "pages", "benchmark", "labels", "conversations"])
+
+
 def scan_volunteers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.scan_volunteers(_t(spark, tables_dir))
 
@@ -293,6 +302,14 @@ def assign_volunteers_people_count(spark, tables_dir):
     return staffing.staffing_outcomes_by_people(_t(spark, tables_dir))
 
 
+def recommend_requests(spark, tables_dir):
+    return volunteers.recommend_requests(_t(spark, tables_dir))
+
+
+def repeat_volunteers(spark, tables_dir):
+    return volunteers.repeat_volunteers(_t(spark, tables_dir))
+
+
 def volunteer_workload(spark, tables_dir):
     return staffing.volunteer_workload(_t(spark, tables_dir))
 
@@ -333,10 +350,11 @@ def nightly_staffing(spark, tables_dir):
     return nightly.nightly_staffing(_t(spark, tables_dir), fresh_dir(spark, "nightly")).outcomes
 
 
-# Streams, run until the current input is consumed
+# Streams, run until the current input is consumed. Given the ``run_dir`` of an earlier
+# run, they resume where it stopped.
 
-def applications_per_month_stream(spark, tables_dir):
-    run = fresh_dir(spark, "monthly-stream")
+def applications_per_month_stream(spark, tables_dir, run_dir=None):
+    run = run_dir or fresh_dir(spark, "monthly-stream")
     query = monthly.start_monthly_applications(
         spark, f"{tables_dir.rstrip('/')}/volunteer_application.parquet", f"{run}/checkpoint",
         f"{run}/sink")
@@ -344,9 +362,9 @@ def applications_per_month_stream(spark, tables_dir):
     return monthly.current_monthly_applications(spark, f"{run}/sink")
 
 
-def apply_need_changes_stream(spark, tables_dir):
+def apply_need_changes_stream(spark, tables_dir, run_dir=None):
     t = _t(spark, tables_dir)
-    run = fresh_dir(spark, "head-count-stream")
+    run = run_dir or fresh_dir(spark, "head-count-stream")
     query = need_changes.start_head_counts(
         spark, f"{tables_dir.rstrip('/')}/need_change.parquet", t.help_request, t.request_skill,
         f"{run}/checkpoint", f"{run}/sink")

@@ -39,6 +39,17 @@ def _read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str) -> Data
     return spark.read.format(fmt).load(path)
 
 
+def _find_raw(spark: SparkSession, source_dir: str, name: str) -> tuple[DataFrame, str] | None:
+    """The dataset stored as ``<name>.parquet`` or else ``<name>.csv``, with its format."""
+    for fmt in ("parquet", "csv"):
+        try:
+            return _read_raw(spark, source_dir, name, fmt), fmt
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return None
+
+
 def _cast_column(raw: DataFrame, field: T.StructField):
     col = F.col(f"`{field.name}`")
     source = raw.schema[field.name].dataType
@@ -123,16 +134,8 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     root = target_dir.rstrip("/")
     entries = []
     for name in names or tuple(SCHEMAS):
-        raw = None
-        for fmt in ("parquet", "csv"):
-            try:
-                raw = _read_raw(spark, source_dir, name, fmt)
-                break
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-        if raw is not None:
-            entries.append(_write_version(typed(raw, name), root, name, "parquet"))
+        if found := _find_raw(spark, source_dir, name):
+            entries.append(_write_version(typed(found[0], name), root, name, "parquet"))
     if not entries:
         raise ValueError(f"no known dataset in {source_dir}")
     # Published together once every table is written: a failed load changes nothing.
@@ -143,6 +146,68 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def with_found_types(raw: DataFrame) -> DataFrame:
+    """Text columns cast to the first type that keeps every value as it is written.
+
+    Whole numbers, dates, times and truth values must read back as the same text,
+    so codes with leading zeros stay text. Decimal numbers may lose zeros at the end,
+    but no digit. A column without values stays text.
+    """
+
+    def keeps(name: str, kind: str):
+        text = F.col(f"`{name}`")
+        if kind == "double":
+            fits = text.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$") & (
+                F.length(F.regexp_replace(text, "[^0-9]", "")) <= 15)
+        else:
+            fits = F.coalesce(text.try_cast(kind).cast("string") == text, F.lit(False))
+        return F.coalesce(F.bool_and(F.when(text.isNotNull(), fits)), F.lit(False))
+
+    kinds = ("boolean", "bigint", "double", "date", "timestamp_ntz")
+    fits = raw.agg(*[keeps(c, kind).alias(f"{i}_{kind}")
+                     for i, c in enumerate(raw.columns) for kind in kinds]).first()
+    return raw.select(*[
+        F.col(f"`{c}`").cast(next((k for k in kinds if fits[f"{i}_{k}"]), "string")).alias(c)
+        for i, c in enumerate(raw.columns)])
+
+
+def load_undeclared_tables(spark: SparkSession, source_dir: str, target_dir: str,
+                           names: list[str]) -> DataFrame:
+    """Load the named datasets, which have no declared schema, as tables in ``target_dir``.
+
+    Parquet columns keep their types; those of CSV files are found from all
+    values (:func:`with_found_types`). A name without a readable dataset fails
+    the load, and nothing is published. Returns a row per column: table_name,
+    column_name, position, column_type, row_count and null_count.
+    """
+    if declared := sorted(set(names) & set(SCHEMAS)):
+        raise ValueError(f"{declared} have declared schemas: use load_tables")
+    root = target_dir.rstrip("/")
+    entries, schemas = [], {}
+    for name in names:
+        found = _find_raw(spark, source_dir, name)
+        if found is None:
+            raise ValueError(f"no dataset {name!r} in {source_dir}")
+        table = with_found_types(found[0]) if found[1] == "csv" else found[0]
+        entries.append(_write_version(table, root, name, "parquet"))
+        schemas[name] = table.schema
+    _publish(spark, root, entries, schemas)
+
+    def profile(name: str, path: str) -> DataFrame:
+        fields = schemas[name].fields
+        counts = spark.read.schema(schemas[name]).parquet(path).agg(
+            F.count("*").alias("rows"),
+            *[F.count(F.col(f"`{f.name}`")).alias(f"_{i}") for i, f in enumerate(fields)])
+        columns = F.array(*[F.struct(
+            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+            F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString().upper()).alias("column_type"),
+            F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"_{i}")).alias("null_count"))
+            for i, f in enumerate(fields)])
+        return counts.select(F.inline(columns))
+
+    return reduce(DataFrame.unionByName, [profile(name, path) for name, _, path, _ in entries])
+
+
 def read_warehouse(spark: SparkSession, target_dir: str) -> TableSet:
     """The latest loaded version of every table in ``target_dir``, for the jobs.
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from helpmatch.schema import SCHEMAS
 
+_LOG = "_attempts"
+_LOG_SCHEMA = "batch_id int, attempt string"
+
 
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,10 +40,14 @@ def write_batch_version(df: DataFrame, sink: str, batch_id: int) -> None:
     """
     attempt = f"a{time.time_ns():020d}"
     df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+    # Logged once it is whole: readers never see an attempt that died halfway.
+    df.sparkSession.createDataFrame([(batch_id, attempt)], _LOG_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(f"{sink}/{_LOG}")
 
 
 def stored_batches(spark: SparkSession, sink: str) -> DataFrame:
-    """Every stored batch of ``sink``, latest attempt only, with its ``batch_id``."""
+    """Every stored batch of ``sink``, latest whole attempt only, with its ``batch_id``."""
     stored = spark.read.parquet(sink)
-    latest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    latest = (spark.read.schema(_LOG_SCHEMA).parquet(f"{sink}/{_LOG}")
+              .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
     return stored.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")

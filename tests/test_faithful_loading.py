@@ -2,7 +2,7 @@
 
 import pytest
 
-from helpmatch.sources.loading import current_table, load_tables
+from helpmatch.sources.loading import current_table, load_tables, load_undeclared_tables
 from helpmatch.sources.tables import read_table
 
 
@@ -42,3 +42,21 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "help_request.parquet"))
     with pytest.raises(ValueError, match="missing columns"):
         read_table(spark, str(tmp_path), "help_request")
+
+
+def test_undeclared_tables_find_types_that_keep_every_value(spark, tmp_path):
+    (tmp_path / "goods.csv").write_text(
+        "code,n,price,day,at,flag,mixed,none\n"
+        "007,1,2.50,2024-01-02,2024-01-02 03:04:05,true,1,\n"
+        "012,-3,10,2024-02-29,2024-01-02 03:04:06,false, x ,\n"
+        "012,,,,,,,\n")
+    profile = load_undeclared_tables(spark, str(tmp_path), str(tmp_path / "out"), ["goods"])
+    assert [tuple(r) for r in profile.orderBy("position").collect()] == [
+        ("goods", name, i + 1, kind, 3, nulls) for i, (name, kind, nulls) in enumerate([
+            ("code", "STRING", 0), ("n", "BIGINT", 1), ("price", "DOUBLE", 1), ("day", "DATE", 1),
+            ("at", "TIMESTAMP_NTZ", 1), ("flag", "BOOLEAN", 1), ("mixed", "STRING", 1),
+            ("none", "STRING", 3)])]
+    assert {r["mixed"] for r in spark.table("goods").collect()} == {"1", " x ", None}
+    for names in (["goods", "absent"], ["volunteer"]):
+        with pytest.raises(ValueError):
+            load_undeclared_tables(spark, str(tmp_path), str(tmp_path / "out"), names)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpmatch.operators import changes, trends
+from helpmatch.plans import jobs
 from helpmatch.session import RECOMMENDED_CONF
 from helpmatch.sources.tables import read_tables
 from helpmatch.streaming import monthly, need_changes
@@ -97,3 +98,18 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     assert len(os.listdir(os.path.join(sink, "batch_id=1"))) == 2
     got = rows_of(stored_batches(spark, sink).select("batch_id", "month", "n"))
     assert got == [(0, 1, 10), (1, 1, 12)]
+
+
+def test_jobs_resume_on_their_run_folder(spark, data_dir, tmp_path):
+    sf, run = os.path.join(data_dir, "sf0.001"), str(tmp_path / "run")
+    for _ in range(2):
+        got = rows_of(jobs.applications_per_month_stream(spark, sf, run))
+        assert got == rows_of(trends.applications_per_month(read_tables(spark, sf)))
+    assert stored_batches(spark, f"{run}/sink").select("batch_id").distinct().count() == 1
+
+
+def test_half_written_attempts_are_not_read(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    write_batch_version(spark.range(3), sink, 0)
+    spark.range(1).write.parquet(f"{sink}/batch_id=0/attempt=b")  # a later one that never finished
+    assert stored_batches(spark, sink).count() == 3
