@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,3 +118,8 @@ def test_month_null_rows(spark):
     t = example_tables(spark, volunteer_application=apps)
     assert rows_of(trends.applications_per_month(t)) == [(None, 1)]
     assert T.IntegerType() == trends.applications_per_month(t).schema["month"].dataType
+
+
+def test_eligibility_needs_a_shared_skill(spark):
+    with pytest.raises(ValueError):
+        matching.eligible_requests(example_tables(spark), min_skills=0)
