@@ -9,17 +9,21 @@ documented defaults (``as_of`` is 2024-06-01, ``k`` is 5 or 2).
 
 from __future__ import annotations
 
+import functools
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from helpmatch.operators import (
-    changes, cities, matching, quality, registration, reports, scoring, staffing, trends,
-    volunteers)
+    changes, cities, cleaning, forecast, matching, privacy, quality, registration, reports,
+    scoring, staffing, trends, volunteers)
 from helpmatch.plans import nightly, views
 from helpmatch.session import fixed_dir, fresh_dir
 from helpmatch.sources.loading import load_tables as _load_tables
 from helpmatch.sources.loading import load_undeclared_tables
 from helpmatch.sources.tables import read_tables
-from helpmatch.streaming import monthly, need_changes
+from helpmatch.streaming import filled_requests, monthly, need_changes
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -214,6 +218,11 @@ def skill_travel_relation(spark, tables_dir):
     return trends.skill_travel_relation(_t(spark, tables_dir))
 
 
+def forecast_skill_need(spark, tables_dir):
+    """The need of each month of 2024, as it looked when the year began."""
+    return forecast.forecast_skill_need(_t(spark, tables_dir), "2024-01-01")
+
+
 # Scoring
 
 def request_max_points(spark, tables_dir):
@@ -276,6 +285,23 @@ def request_date_audit(spark, tables_dir):
 
 # Table updates
 
+def clean_link_tables(spark, tables_dir):
+    return cleaning.clean_link_tables(_t(spark, tables_dir), fresh_dir(spark, "cleaned")).counts
+
+
+@functools.cache
+def _passing_secret() -> str:
+    """A secret that is forgotten when the process ends."""
+    return secrets.token_hex(32)
+
+
+def pseudonymise_tables(spark, tables_dir):
+    """The secret comes from PSEUDONYM_SECRET; without it, only copies of one process match."""
+    secret = os.environ.get("PSEUDONYM_SECRET") or _passing_secret()
+    return privacy.pseudonymise_tables(
+        _t(spark, tables_dir), fresh_dir(spark, "pseudonymised"), secret).applications
+
+
 def enforce_volunteer_id_check(spark, tables_dir):
     """The default strict gate: returns the failing rows; writes only if there are none."""
     t = _t(spark, tables_dir)
@@ -370,3 +396,13 @@ def apply_need_changes_stream(spark, tables_dir, run_dir=None):
         f"{run}/checkpoint", f"{run}/sink")
     query.awaitTermination()
     return need_changes.current_head_counts(spark, t.help_request, f"{run}/sink")
+
+
+def filled_requests_stream(spark, tables_dir, run_dir=None):
+    run = run_dir or fresh_dir(spark, "filled-requests-stream")
+    query = filled_requests.start_first_applications(
+        spark, f"{tables_dir.rstrip('/')}/volunteer_application.parquet", f"{run}/checkpoint",
+        f"{run}/sink")
+    query.awaitTermination()
+    return filled_requests.current_filled_requests(
+        spark, _t(spark, tables_dir).help_request, f"{run}/sink")
