@@ -8,8 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_date(value: dt.date | str | Column) -> Column:
-    """A date literal (or column) for a job's ``as_of`` parameter."""
+# The day that ready-made jobs report on, so that their results can be compared.
+REPORT_DATE = dt.date(2024, 6, 1)
+
+
+def as_date(value: dt.date | str | Column | None) -> Column:
+    """The date of a job's ``as_of`` parameter, given as a value or a column; None is today."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):

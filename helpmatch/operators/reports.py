@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpmatch.functions.dates import age_in_years, as_date
+from helpmatch.functions.dates import REPORT_DATE, age_in_years, as_date
 from helpmatch.functions.ranking import with_position
-from helpmatch.operators.matching import DEFAULT_AS_OF
 from helpmatch.operators.relations import (
     applicant_pair_counts, applicant_pairs, exact_if_small, valid_applications)
 from helpmatch.sources.tables import TableSet
@@ -138,7 +137,7 @@ FROM volunteer_application GROUP BY volunteer_id
 """
 
 
-def avg_per_beneficiary(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def avg_per_beneficiary(t: TableSet, as_of: dt.date | str | None = None) -> DataFrame:
     """Application-weighted averages per beneficiary.
 
     Averages run over application rows (valid or not) of existing requests by
@@ -182,10 +181,10 @@ WITH n AS (SELECT request_id, count(DISTINCT id) AS n FROM volunteer_application
 rows AS (
   SELECT r.beneficiary_id, n.n, r.number_of_volunteers,
          CASE WHEN v.birthdate IS NULL THEN NULL ELSE
-           year(DATE '{DEFAULT_AS_OF}') - year(v.birthdate)
-           - CASE WHEN month(DATE '{DEFAULT_AS_OF}') < month(v.birthdate)
-                    OR (month(DATE '{DEFAULT_AS_OF}') = month(v.birthdate)
-                        AND day(DATE '{DEFAULT_AS_OF}') < day(v.birthdate)) THEN 1 ELSE 0 END
+           year(DATE '{REPORT_DATE}') - year(v.birthdate)
+           - CASE WHEN month(DATE '{REPORT_DATE}') < month(v.birthdate)
+                    OR (month(DATE '{REPORT_DATE}') = month(v.birthdate)
+                        AND day(DATE '{REPORT_DATE}') < day(v.birthdate)) THEN 1 ELSE 0 END
          END AS age
   FROM volunteer_application va
   JOIN help_request r ON r.id = va.request_id
@@ -296,7 +295,7 @@ FROM d GROUP BY request_id
 """
 
 
-def skill_supply_demand(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def skill_supply_demand(t: TableSet, as_of: dt.date | str | None = None) -> DataFrame:
     """Per skill name: the volunteers holding it beside the open demand for it.
 
     A request is open while ``as_of < register_by_date``. Columns:
@@ -332,7 +331,7 @@ WITH h AS (SELECT skill_name, count(DISTINCT volunteer_id) AS holders FROM skill
 d AS (SELECT rs.skill_name, count(DISTINCT rs.request_id) AS open_requests,
              sum(rs.min_need) AS people_needed
       FROM request_skill rs JOIN help_request r ON r.id = rs.request_id
-      WHERE DATE '{DEFAULT_AS_OF}' < r.register_by_date GROUP BY rs.skill_name)
+      WHERE DATE '{REPORT_DATE}' < r.register_by_date GROUP BY rs.skill_name)
 SELECT coalesce(h.skill_name, d.skill_name) AS skill_name, coalesce(h.holders, 0) AS holders,
        coalesce(d.open_requests, 0) AS open_requests, coalesce(d.people_needed, 0) AS people_needed,
        CASE WHEN coalesce(d.people_needed, 0) > 0
@@ -341,7 +340,7 @@ FROM h FULL JOIN d ON h.skill_name = d.skill_name
 """
 
 
-def request_fill_status(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def request_fill_status(t: TableSet, as_of: dt.date | str | None = None) -> DataFrame:
     """Per request: how far it is from being staffed.
 
     Columns: request_id, title, wanted (``number_of_volunteers``), applicants
@@ -397,7 +396,7 @@ cnt AS (SELECT request_id,
 j AS (SELECT r.id AS request_id, r.title, r.number_of_volunteers AS wanted,
              coalesce(c.applicants, 0) AS applicants, coalesce(c.assigned, 0) AS assigned,
              coalesce(c.reachable, 0) AS reachable,
-             coalesce(DATE '{DEFAULT_AS_OF}' < r.register_by_date, false) AS is_open
+             coalesce(DATE '{REPORT_DATE}' < r.register_by_date, false) AS is_open
       FROM help_request r LEFT JOIN cnt c ON c.request_id = r.id)
 SELECT request_id, title, wanted, applicants, assigned, reachable, is_open,
        CASE WHEN wanted IS NOT NULL THEN greatest(wanted - assigned, 0) END AS missing,

@@ -25,10 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpmatch.functions.dates import as_date
-from helpmatch.operators.matching import DEFAULT_AS_OF
-from helpmatch.operators.relations import (
-    applicant_pair_counts, applicant_pairs, counted, valid_applications)
+from helpmatch.functions.dates import REPORT_DATE, as_date
+from helpmatch.operators.relations import applicant_pair_counts, applicant_pairs, counted
 from helpmatch.sources.tables import TableSet
 
 EXTENSION_DAYS = 7
@@ -56,27 +54,28 @@ def _outcome(total: F.Column, minimum: F.Column, deadline: F.Column, as_of) -> F
             .otherwise(F.lit("assigned")))
 
 
-def staffing_outcomes(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF,
-                      request_ids=None) -> DataFrame:
-    """(request_id, min_volunteers, total_assigned, outcome) per chosen request."""
+def staffing_outcomes(t: TableSet, as_of: dt.date | str | None = None,
+                      request_ids=None, apps: DataFrame | None = None) -> DataFrame:
+    """(request_id, min_volunteers, total_assigned, outcome) per chosen request.
+
+    ``apps`` may give the valid applications, counted per pair, where they are stored.
+    """
     requests = _chosen_requests(t, request_ids).select(
         F.col("id").alias("request_id"), "register_by_date")
     skills = t.request_skill.select("request_id", "skill_name", "min_need")
     minimum = skills.groupBy("request_id").agg(F.sum("min_need").alias("min_volunteers"))
 
-    apps = applicant_pair_counts(t, valid_only=True)
+    if apps is None:
+        apps = applicant_pair_counts(t, valid_only=True)
     holds = counted(t.skill_assignment, ["volunteer_id", "skill_name"], "n_sa")
-    needed = skills.select("request_id", "skill_name")
     combos = (apps.join(holds, "volunteer_id")
-              .join(needed, ["request_id", "skill_name"], "left_semi")
               .groupBy("request_id", "skill_name")
               .agg(F.sum(F.col("n_apps") * F.col("n_sa")).alias("combos")))
     available = F.coalesce(F.col("combos"), F.lit(0))
     taken = F.when(F.col("min_need").isNull(), available).otherwise(F.least(F.col("min_need"), available))
     skill_pass = (skills.join(combos, ["request_id", "skill_name"], "left")
                   .groupBy("request_id").agg(F.sum(taken).alias("skill_pass")))
-    second_pass = (valid_applications(t).groupBy("request_id")
-                   .agg(F.count(F.lit(1)).alias("second_pass")))
+    second_pass = apps.groupBy("request_id").agg(F.sum("n_apps").alias("second_pass"))
 
     joined = (requests.join(minimum, "request_id", "left")
               .join(skill_pass, "request_id", "left")
@@ -89,7 +88,7 @@ def staffing_outcomes(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF,
         _outcome(total, F.col("min_volunteers"), F.col("register_by_date"), as_of).alias("outcome"))
 
 
-def _outcomes_sql(as_of: dt.date = DEFAULT_AS_OF, skills: str = "request_skill") -> str:
+def _outcomes_sql(as_of: dt.date = REPORT_DATE, skills: str = "request_skill") -> str:
     return f"""
 WITH req AS (SELECT id AS request_id, register_by_date FROM help_request),
 mn AS (SELECT request_id, sum(min_need) AS min_volunteers FROM {skills} GROUP BY request_id),
@@ -118,7 +117,7 @@ FROM t
 ASSIGN_VOLUNTEERS_OUTCOMES_SQL = _outcomes_sql()
 
 
-def staffing_outcomes_by_people(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF,
+def staffing_outcomes_by_people(t: TableSet, as_of: dt.date | str | None = None,
                                 request_ids=None) -> DataFrame:
     """Outcomes with ``total_assigned`` counting distinct valid applicants."""
     requests = _chosen_requests(t, request_ids).select(
@@ -142,22 +141,22 @@ t AS (SELECT r.id AS request_id, r.register_by_date, mn.min_volunteers,
              CAST(coalesce(pp.people, 0) AS BIGINT) AS total_assigned
       FROM help_request r LEFT JOIN mn ON mn.request_id = r.id LEFT JOIN pp ON pp.request_id = r.id)
 SELECT request_id, CAST(min_volunteers AS BIGINT) AS min_volunteers, total_assigned,
-       CASE WHEN total_assigned < min_volunteers AND register_by_date > DATE '{DEFAULT_AS_OF}' THEN 'rolled_back'
+       CASE WHEN total_assigned < min_volunteers AND register_by_date > DATE '{REPORT_DATE}' THEN 'rolled_back'
             WHEN total_assigned < min_volunteers THEN 'extended'
             ELSE 'assigned' END AS outcome
 FROM t
 """
 
 
-def assignments_after(t: TableSet, outcomes: DataFrame) -> DataFrame:
-    """``volunteer_assignment`` with the pairs of kept requests added once.
+def assignments_after(t: TableSet, outcomes: DataFrame, apps: DataFrame) -> DataFrame:
+    """``volunteer_assignment`` with the pairs of ``apps`` whose request is kept added once.
 
     Pairs are unique in the result; the de-duplication of the existing rows
     and the anti join share one shuffle on the pair.
     """
     kept = outcomes.where(F.col("outcome").isin("assigned", "extended")).select("request_id")
     existing = t.volunteer_assignment.select("request_id", "volunteer_id").distinct()
-    new_pairs = (applicant_pairs(t, valid_only=True)
+    new_pairs = (apps.select("request_id", "volunteer_id")
                  .join(kept, "request_id", "left_semi")
                  .join(existing, ["request_id", "volunteer_id"], "left_anti"))
     return existing.unionByName(new_pairs)
@@ -209,18 +208,23 @@ class Staffing:
     help_request: DataFrame
 
 
-def assign_volunteers(t: TableSet, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+def assign_volunteers(t: TableSet, out_dir: str, as_of: dt.date | str | None = None,
                       request_ids=None) -> Staffing:
     """Staff the chosen requests and write the results under ``out_dir``.
 
     ``out_dir`` must be a new folder; the input tables are never overwritten.
-    Outcomes are written first and the updated tables are derived from the
-    stored outcomes, so every request is decided exactly once per run.
+    The applications are read once and stored as counts per pair. Outcomes are
+    written next and the updated tables are derived from the stored outcomes,
+    so every request is decided exactly once per run.
     """
     spark = t.spark
-    staffing_outcomes(t, as_of, request_ids).write.mode("errorifexists").parquet(f"{out_dir}/outcomes")
+    applicant_pair_counts(t, valid_only=True).write.mode("errorifexists").parquet(
+        f"{out_dir}/valid_applications")
+    apps = spark.read.parquet(f"{out_dir}/valid_applications")
+    staffing_outcomes(t, as_of, request_ids, apps).write.mode("errorifexists").parquet(
+        f"{out_dir}/outcomes")
     outcomes = spark.read.parquet(f"{out_dir}/outcomes")
-    assignments_after(t, outcomes).write.mode("errorifexists").parquet(
+    assignments_after(t, outcomes, apps).write.mode("errorifexists").parquet(
         f"{out_dir}/volunteer_assignment")
     requests_after(t, outcomes).write.mode("errorifexists").parquet(f"{out_dir}/help_request")
     return Staffing(out_dir, outcomes,

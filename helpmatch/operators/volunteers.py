@@ -7,14 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpmatch.functions.dates import as_date
-from helpmatch.operators.matching import DEFAULT_AS_OF
+from helpmatch.functions.dates import REPORT_DATE, as_date
 from helpmatch.operators.relations import applicant_pairs
 from helpmatch.operators.scoring import BONUS, request_max_points
 from helpmatch.sources.tables import TableSet
 
 
-def recommend_requests(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+def recommend_requests(t: TableSet, as_of: dt.date | str | None = None, k: int = 5) -> DataFrame:
     """The ``k`` open requests that suit each volunteer best and that they have not applied to.
 
     A request qualifies if registration is open after ``as_of``, a city of the
@@ -73,7 +72,7 @@ SELECT volunteer_id, row_number() OVER (
            ORDER BY CAST(points AS DOUBLE) / CAST(most AS DOUBLE) DESC, priority_value DESC NULLS LAST, request_id) AS rank,
        request_id, title, CAST(points AS DOUBLE) / CAST(most AS DOUBLE) AS skill_match
 FROM earned JOIN maxima USING (request_id) JOIN help_request q ON q.id = request_id
-WHERE most != 0 AND register_by_date > DATE '{DEFAULT_AS_OF}'
+WHERE most != 0 AND register_by_date > DATE '{REPORT_DATE}'
 QUALIFY rank <= 5
 """
 

@@ -3,8 +3,8 @@
 ``tables_dir`` holds one Parquet file per table (``<name>.parquet``). Reports
 return their result lazily. Jobs that update tables write into a new folder
 under the session's shared folder (``spark.checkpoint.dir``) and return the
-relevant written table; the inputs are never modified. Parameters take their
-documented defaults (``as_of`` is 2024-06-01, ``k`` is 5 or 2).
+relevant written table; the inputs are never modified. Jobs that judge deadlines
+or ages do so as of ``REPORT_DATE``; other parameters take their defaults.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helpmatch.functions.dates import REPORT_DATE
 from helpmatch.operators import (
     changes, cities, cleaning, forecast, matching, privacy, quality, registration, reports,
     scoring, staffing, trends, volunteers)
@@ -76,7 +77,7 @@ def applications_per_volunteer(spark, tables_dir):
 
 def avg_per_beneficiary(spark, tables_dir):
     """Publishes the ``avg_per_beneficiary`` view and returns it."""
-    return views.register_views(_t(spark, tables_dir))["avg_per_beneficiary"]
+    return views.register_views(_t(spark, tables_dir), REPORT_DATE)["avg_per_beneficiary"]
 
 
 def approx_applicants_per_request(spark, tables_dir):
@@ -92,11 +93,11 @@ def application_latency(spark, tables_dir):
 
 
 def skill_supply_demand(spark, tables_dir):
-    return reports.skill_supply_demand(_t(spark, tables_dir))
+    return reports.skill_supply_demand(_t(spark, tables_dir), REPORT_DATE)
 
 
 def request_fill_status(spark, tables_dir):
-    return reports.request_fill_status(_t(spark, tables_dir))
+    return reports.request_fill_status(_t(spark, tables_dir), REPORT_DATE)
 
 
 # Matching
@@ -122,7 +123,7 @@ def eligible_requests(spark, tables_dir):
 
 
 def interest_matches(spark, tables_dir):
-    return matching.interest_matches(_t(spark, tables_dir))
+    return matching.interest_matches(_t(spark, tables_dir), REPORT_DATE)
 
 
 def out_of_range_applicants(spark, tables_dir):
@@ -135,7 +136,7 @@ def inactive_volunteers(spark, tables_dir):
 
 def most_suited_for(spark, tables_dir):
     """Publishes the ``most_suited_for`` view and returns it."""
-    return views.register_views(_t(spark, tables_dir))["most_suited_for"]
+    return views.register_views(_t(spark, tables_dir), REPORT_DATE)["most_suited_for"]
 
 
 def most_suited_for_distinct(spark, tables_dir):
@@ -309,7 +310,7 @@ def enforce_volunteer_id_check(spark, tables_dir):
 
 
 def _staffing(spark, tables_dir):
-    return staffing.assign_volunteers(_t(spark, tables_dir), fresh_dir(spark, "staffing"))
+    return staffing.assign_volunteers(_t(spark, tables_dir), fresh_dir(spark, "staffing"), REPORT_DATE)
 
 
 def assign_volunteers_outcomes(spark, tables_dir):
@@ -325,11 +326,11 @@ def assign_volunteers_requests(spark, tables_dir):
 
 
 def assign_volunteers_people_count(spark, tables_dir):
-    return staffing.staffing_outcomes_by_people(_t(spark, tables_dir))
+    return staffing.staffing_outcomes_by_people(_t(spark, tables_dir), REPORT_DATE)
 
 
 def recommend_requests(spark, tables_dir):
-    return volunteers.recommend_requests(_t(spark, tables_dir))
+    return volunteers.recommend_requests(_t(spark, tables_dir), REPORT_DATE)
 
 
 def repeat_volunteers(spark, tables_dir):
@@ -373,7 +374,8 @@ def apply_need_changes_skills(spark, tables_dir):
 
 
 def nightly_staffing(spark, tables_dir):
-    return nightly.nightly_staffing(_t(spark, tables_dir), fresh_dir(spark, "nightly")).outcomes
+    return nightly.nightly_staffing(
+        _t(spark, tables_dir), fresh_dir(spark, "nightly"), REPORT_DATE).outcomes
 
 
 # Streams, run until the current input is consumed. Given the ``run_dir`` of an earlier

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from helpmatch.operators.changes import apply_need_changes
-from helpmatch.operators.matching import DEFAULT_AS_OF
 from helpmatch.operators.staffing import assign_volunteers
 from helpmatch.sources.tables import TableSet
 
@@ -22,7 +21,7 @@ class NightlyRun:
     volunteer_assignment: DataFrame
 
 
-def nightly_staffing(t: TableSet, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> NightlyRun:
+def nightly_staffing(t: TableSet, out_dir: str, as_of: dt.date | str | None = None) -> NightlyRun:
     """Merge the feed into ``request_skill``, update head counts, then staff.
 
     Staffing reads the merged skill needs and the updated requests as written

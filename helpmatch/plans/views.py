@@ -6,12 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from helpmatch.operators.matching import DEFAULT_AS_OF, most_suited_for
+from helpmatch.operators.matching import most_suited_for
 from helpmatch.operators.reports import avg_per_beneficiary
 from helpmatch.sources.tables import TableSet
 
 
-def register_views(t: TableSet, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def register_views(t: TableSet, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     """Create or replace the session views ``most_suited_for`` and ``avg_per_beneficiary``."""
     views = {"most_suited_for": most_suited_for(t),
              "avg_per_beneficiary": avg_per_beneficiary(t, as_of)}

@@ -7,7 +7,7 @@ import itertools
 from helpmatch.operators import matching, registration, reports, staffing
 
 from tests.conftest import rows_of
-from tests.worked_example import d, example_tables, ts
+from tests.worked_example import AS_OF, d, example_tables, ts
 
 
 def _request(rid, start, end, head=1, beneficiary=10):
@@ -124,7 +124,7 @@ def test_skill_supply_demand(spark):
                        (2, "FirstAid", 1, 1), (3, "Cooking", 2, 1), (7, "Rescue", 5, 1)],
         skill_assignment=[("v1", "Rescue"), ("v1", "Rescue"), ("v2", "Rescue"),
                           ("v1", "FirstAid"), ("v3", "rescue")])
-    assert rows_of(reports.skill_supply_demand(t)) == [
+    assert rows_of(reports.skill_supply_demand(t, AS_OF)) == [
         ("FirstAid", 1, 0, 0, None), ("Rescue", 2, 1, 4, 0.5), ("Sign", 0, 1, 0, None),
         ("rescue", 1, 0, 0, None)]
 
@@ -140,7 +140,7 @@ def test_request_fill_status(spark):
     assigned = [(1, "v1"), (1, "v4"), (2, "v1"), (2, "v2"), (2, "v2"), (3, "v9")]
     t = example_tables(spark, help_request=requests, volunteer_application=apps,
                        volunteer_assignment=assigned)
-    assert rows_of(reports.request_fill_status(t)) == [
+    assert rows_of(reports.request_fill_status(t, AS_OF)) == [
         (1, "a needed", 3, 2, 2, 3, True, 1, "short"),
         (2, "b needed", 2, 1, 2, 2, False, 0, "filled"),
         (3, "c needed", None, 0, 1, 1, False, None, "unknown"),

@@ -32,9 +32,10 @@ def test_out_of_range_applicants_are_never_scored(tables):
 
 
 def test_rerunning_staffing_adds_no_assignment(spark, tables, tmp_path):
-    first = staffing.assign_volunteers(tables, str(tmp_path / "first"))
+    first = staffing.assign_volunteers(tables, str(tmp_path / "first"), "2024-06-01")
     again = staffing.assign_volunteers(
-        tables.replace(volunteer_assignment=first.volunteer_assignment), str(tmp_path / "again"))
+        tables.replace(volunteer_assignment=first.volunteer_assignment), str(tmp_path / "again"),
+        "2024-06-01")
     assert first.volunteer_assignment.count() > tables.volunteer_assignment.count()
     assert rows_of(again.volunteer_assignment) == rows_of(first.volunteer_assignment)
     assert (first.volunteer_assignment.count()

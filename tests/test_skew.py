@@ -120,7 +120,7 @@ def test_hot_request_fill_status_is_whole(spark, skew_conf):
     t = TableSet.from_frames(spark, {"volunteer_application": apps, "help_request": requests,
                                      "volunteer_assignment": assigned})
     got = {r["request_id"]: (r["applicants"], r["assigned"], r["reachable"])
-           for r in reports.request_fill_status(t).collect()}
+           for r in reports.request_fill_status(t, "2024-06-01").collect()}
     valid = apps.where("is_valid").select("request_id", "volunteer_id").distinct()
     want_apps = dict(valid.groupBy("request_id").count().collect())
     want_assigned = dict(assigned.groupBy("request_id").count().collect())
