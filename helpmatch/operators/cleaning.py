@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpmatch.operators.quality import fold_name
-from helpmatch.session import together
 from helpmatch.sources.tables import TableSet
 
 # The table that each id column of a link table points at.
@@ -77,13 +76,10 @@ def clean_link_tables(t: TableSet, out_dir: str) -> CleanedTables:
         df.write.mode("errorifexists").parquet(f"{out_dir}/{path}")
         return spark.read.schema(df.schema).parquet(f"{out_dir}/{path}")
 
-    def check(name: str) -> DataFrame:
-        rows = stored(with_dangling_reason(t, name), f"checked/{name}")
-        stored(rows.where("reason is not null"), f"quarantine/{name}")
-        return rows
-
-    checked = dict(zip(LINK_TABLES, together(check, LINK_TABLES)))
+    checked = {name: stored(with_dangling_reason(t, name), f"checked/{name}") for name in LINK_TABLES}
     kept = {name: rows.where("reason is null").drop("reason") for name, rows in checked.items()}
+    for name, rows in checked.items():
+        stored(rows.where("reason is not null"), f"quarantine/{name}")
 
     names = reduce(DataFrame.unionByName, [
         kept[name].groupBy(F.lit(name).alias("table_name"), F.col(column).alias("name"))
@@ -91,15 +87,15 @@ def clean_link_tables(t: TableSet, out_dir: str) -> CleanedTables:
     spellings = stored(common_spellings(names), "spellings")
     changed = spellings.where("name != spelling")
 
-    def clean(name: str) -> DataFrame:
+    cleaned = {}
+    for name, column in LINK_TABLES.items():
         rows = kept[name]
-        if column := LINK_TABLES[name]:
+        if column:
             new = changed.where(F.col("table_name") == name).select(F.col("name").alias(column), "spelling")
             rows = (rows.join(new, column, "left")
                     .withColumn(column, F.coalesce("spelling", column)).select(rows.columns))
-        return stored(rows.distinct(), name)
+        cleaned[name] = stored(rows.distinct(), name)
 
-    cleaned = dict(zip(LINK_TABLES, together(clean, LINK_TABLES)))
     none = F.lit(0).cast("bigint")
 
     def count(df: DataFrame, name: str | None = None, **counts) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -83,13 +81,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def fixed_dir(spark: SparkSession, purpose: str) -> str:
     """A stable folder under the shared folder (for targets a job replaces)."""
     return f"{shared_dir(spark)}/helpmatch/{purpose}"
-
-
-def together(work: Callable, items: Iterable, at_once: int = 4) -> list:
-    """``work(item)`` for a few items at once, with the results in order.
-
-    For independent jobs, such as one write per table: a small one need not
-    wait for the last task of the one before. The first failure is raised.
-    """
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(work, items))

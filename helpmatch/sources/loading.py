@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpmatch.schema import ROW_NUMBER_COLUMNS, SCHEMAS
-from helpmatch.session import together
 from helpmatch.sources.tables import TableSet
 
 
@@ -133,12 +132,10 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     written files (a metadata count for Parquet).
     """
     root = target_dir.rstrip("/")
-
-    def load(name: str) -> tuple | None:
-        found = _find_raw(spark, source_dir, name)
-        return found and _write_version(typed(found[0], name), root, name, "parquet")
-
-    entries = [entry for entry in together(load, names or tuple(SCHEMAS)) if entry]
+    entries = []
+    for name in names or tuple(SCHEMAS):
+        if found := _find_raw(spark, source_dir, name):
+            entries.append(_write_version(typed(found[0], name), root, name, "parquet"))
     if not entries:
         raise ValueError(f"no known dataset in {source_dir}")
     # Published together once every table is written: a failed load changes nothing.
@@ -186,16 +183,14 @@ def load_undeclared_tables(spark: SparkSession, source_dir: str, target_dir: str
     if declared := sorted(set(names) & set(SCHEMAS)):
         raise ValueError(f"{declared} have declared schemas: use load_tables")
     root = target_dir.rstrip("/")
-
-    def load(name: str) -> tuple:
+    entries, schemas = [], {}
+    for name in names:
         found = _find_raw(spark, source_dir, name)
         if found is None:
             raise ValueError(f"no dataset {name!r} in {source_dir}")
         table = with_found_types(found[0]) if found[1] == "csv" else found[0]
-        return _write_version(table, root, name, "parquet"), table.schema
-
-    loaded = together(load, names)
-    entries, schemas = [entry for entry, _ in loaded], {entry[0]: schema for entry, schema in loaded}
+        entries.append(_write_version(table, root, name, "parquet"))
+        schemas[name] = table.schema
     _publish(spark, root, entries, schemas)
 
     def profile(name: str, path: str) -> DataFrame:
