@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpmatch.llm.decontamination import with_benchmark_matches
 from helpmatch.llm.packing import pack
 from helpmatch.llm.personal_data import masked, with_personal_data
-from helpmatch.llm.quality import judge_quality, ngram_ratios, trusted_documents
+from helpmatch.llm.quality import fitted_ratios, judge_quality
 from helpmatch.llm.simhash import near_duplicates
 from helpmatch.llm.text import read, store
 from helpmatch.llm.tokens import tokenizer_json
@@ -20,9 +20,9 @@ from helpmatch.llm.tokens import tokenizer_json
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    ratios = ngram_ratios(docs, trusted_documents(read(spark, tables, "labels")))
+    fitted = fitted_ratios(docs, read(spark, tables, "labels"))
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return judge_quality(whole, ratios, id_col="document").where("kept").select("document.*")
+    return judge_quality(whole, **fitted, id_col="document").where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

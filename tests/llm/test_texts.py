@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpmatch.llm.archive import read_archive, write_archive
 from helpmatch.llm.language import LanguageModel, document_languages, identify_languages
 from helpmatch.llm.personal_data import masked, with_personal_data
-from helpmatch.llm.quality import judge_quality, ngram_ratios
+from helpmatch.llm.quality import document_quality, judge_quality, ngram_ratios
 
 
 def spans_of(row, column="spans"):
@@ -73,6 +73,19 @@ def test_surface_statistics_and_verdicts(spark, odd_docs):
     assert unjudged.where("kept").count() == unjudged.where("not base_failed").count() > 0
 
 
+def test_insults_are_found_in_a_small_corpus(spark, tmp_path):
+    # Made-up texts; every third one holds an insult, and only the first 60 are labelled.
+    texts = [" ".join(f"calm{(i + 7 * k) % 97}" for k in range(60)) + " nasty" * (i % 3 == 0)
+             for i in range(90)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(60)],
+                          "doc_id bigint, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    kept = {r["doc_id"] for r in document_quality(spark, str(tmp_path)).where("kept").collect()}
+    assert kept == {i for i in range(90) if i % 3}
+
+
 def test_archive_gives_back_every_record(spark, tmp_path):
     pages = [(3, "http://a.example/", "<p>é</p>"), (1, "http://b.example/x\r\ny", "<p>é</p>"),
              (2, None, None), (4, "", ""), (5, "u", "z" * 100_000), (5, "u", "z" * 100_000), (None, "v", "n")]
