@@ -2,8 +2,8 @@
 
 Suffixes start at positions that the text itself selects (minimisers), about
 one word in thirteen, and any long passage holds some of them at the same
-places. The suffixes are sorted by Spark; each is compared with its neighbour
-of another document, and the match is extended to the left.
+places. The suffixes are sorted by Spark; each is compared with the nearest ones
+of other documents on both sides, and the match is extended to the left.
 
 Words are compared in blocks of four, so a passage may lack up to three words
 at either end.
@@ -62,6 +62,15 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _BLOCK * np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
+def _neighbours(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every row beside the nearest rows of another document before and after it."""
+    new = doc[1:] != doc[:-1]
+    starts, run = np.flatnonzero(np.r_[True, new, True]), np.r_[0, np.cumsum(new)]
+    rows, before, after = np.arange(len(doc)), starts[run] - 1, starts[run + 1]
+    return (np.r_[rows[before >= 0], rows[after < len(doc)]],
+            np.r_[before[before >= 0], after[after < len(doc)]])
+
+
 def _merged(spans: Column) -> Column:
     """Sorted spans, with those that touch made one."""
     kind = "array<struct<start:bigint,end:bigint>>"
@@ -89,10 +98,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Suffixes that start alike meet in one partition, which is sorted, not held.
     rows = (sparse_suffixes(texts, min_words)
             .repartition(F.substring("after", 1, 8))
-            .sortWithinPartitions("after", "before", "doc_id"))
+            .sortWithinPartitions("after", "before", "doc_id", "place"))
+
+    def matches(doc: np.ndarray, place: np.ndarray, after: np.ndarray,
+                before: np.ndarray) -> pa.RecordBatch:
+        one, other = _neighbours(doc)
+        right, left = _common(after[one], after[other]), _common(before[one], before[other])
+        found = (right >= _GRAM) & (right + left >= min_words - 2 * _BLOCK + 2)
+        both = np.concatenate([one[found], other[found]])
+        start, end = place[both] - np.tile(left[found], 2), place[both] + np.tile(right[found], 2)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc[both], mask=doc[both] == _NO_ID), pa.array(start), pa.array(end)],
+            names=["doc_id", "start", "end"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        # Held are the last document's rows that start like the last row, and the row before them.
+        held = []
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -100,18 +121,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             place = batch.column(1).to_numpy()
             after, before = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32)
                              .reshape(-1, _REACH) for i in (2, 3))
-            if last:
-                doc, place, after, before = (np.concatenate(x) for x in zip(
-                    last, (doc, place, after, before)))
-            right = np.where(doc[1:] != doc[:-1], _common(after[1:], after[:-1]), 0)
-            left = _common(before[1:], before[:-1])
-            found = np.flatnonzero((right >= _GRAM) & (right + left >= min_words - 2 * _BLOCK + 2))
-            both = np.concatenate([found, found + 1])
-            start, end = place[both] - np.tile(left[found], 2), place[both] + np.tile(right[found], 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[both], mask=doc[both] == _NO_ID), pa.array(start), pa.array(end)],
-                names=["doc_id", "start", "end"])
-            last = tuple(x[-1:] for x in (doc, place, after, before))
+            again = np.r_[False, (doc[1:] == doc[:-1]) & (place[1:] == place[:-1])
+                          & (after[1:] == after[:-1]).all(axis=1)
+                          & (before[1:] == before[:-1]).all(axis=1)]
+            held.append(tuple(x[~again] for x in (doc, place, after, before)))
+            alike = (after[:, :_GRAM // _BLOCK] == held[0][2][-1, :_GRAM // _BLOCK]).all()
+            if len(held) > 1 and alike and (doc == held[0][0][-1]).all():
+                continue
+            rows = tuple(map(np.concatenate, zip(*held)))
+            yield matches(*rows)
+            doc, after = rows[0], rows[2]
+            other = (doc != doc[-1]) | (after[:, :_GRAM // _BLOCK] != after[-1, :_GRAM // _BLOCK]).any(axis=1)
+            first = max(0, np.flatnonzero(np.r_[True, other])[-1] - 1)
+            held = [tuple(x[first:] for x in rows)]
+        if len(held) > 1:
+            yield matches(*map(np.concatenate, zip(*held)))
 
     found = rows.mapInArrow(compared, "doc_id bigint, start bigint, end bigint")
     return found.groupBy("doc_id").agg(

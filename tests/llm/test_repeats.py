@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from helpmatch.llm.decontamination import with_benchmark_matches
-from helpmatch.llm.repeated_passages import repeated_passages
+from helpmatch.llm.repeated_passages import _neighbours, repeated_passages
 from helpmatch.llm.shared_windows import frequent_hashes, without_repeats
 from helpmatch.llm.simhash import near_duplicates, simhash
 
@@ -67,6 +67,21 @@ def test_long_shared_passages_are_found(spark, odd_docs):
     assert {r["doc_id"] for r in repeated_passages(odd_docs).collect()} == {None, 1, 8}
 
 
+def test_every_repeat_of_a_shared_passage_is_found(spark):
+    draw = random.Random(3)
+    fresh = lambda n: [str(draw.random()) for _ in range(n)]
+    shared = fresh(60)
+    often = [word for _ in range(12) for word in fresh(40) + shared]
+    docs = spark.createDataFrame([(0, " ".join(often)), (1, " ".join(shared))],
+                                 "doc_id bigint, text string")
+    found = {r["doc_id"]: r["passages"] for r in repeated_passages(docs).collect()}
+    assert len(found[0]) == 12 and len(found[1]) == 1
+    places = np.array([1, 0, 0, 0, 2])
+    one, other = _neighbours(places)
+    assert set(zip(one.tolist(), other.tolist())) == {
+        (0, 1), (1, 0), (2, 0), (3, 0), (1, 4), (2, 4), (3, 4), (4, 3)}
+
+
 def test_fingerprints_and_components(spark, odd_docs):
     texts = [*made_up_texts(400, 9), None, "", "One two", "one TWO", "one two"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
