@@ -3,7 +3,9 @@
 Suffixes start at positions that the text itself selects (minimisers), about
 one word in thirteen, and any long passage holds some of them at the same
 places. The suffixes are sorted by Spark; each is compared with the nearest ones
-of other documents on both sides, and the match is extended to the left.
+of other documents on both sides, and the match is extended to the left. A
+passage that ends in a common phrase has its suffixes scattered among all holders
+of the phrase, so they are also sorted by the words before them, read backwards.
 
 Words are compared in blocks of four, so a passage may lack up to three words
 at either end.
@@ -95,16 +97,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     as one document, as do all rows without an id. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-    # Suffixes that start alike meet in one partition, which is sorted, not held.
+    forward = F.struct(F.lit(False).alias("back"), F.col("after").alias("near"),
+                       F.col("before").alias("far"))
+    backward = F.struct(F.lit(True).alias("back"), F.col("before").alias("near"),
+                        F.col("after").alias("far"))
+    # Rows that start alike meet in one partition, which is sorted, not held. Those with
+    # too few words before them to match backwards have no second row.
     rows = (sparse_suffixes(texts, min_words)
-            .repartition(F.substring("after", 1, 8))
-            .sortWithinPartitions("after", "before", "doc_id", "place"))
+            .select("doc_id", "place", F.inline(
+                F.when(F.col("place") >= _GRAM, F.array(forward, backward)).otherwise(F.array(forward))))
+            .repartition("back", F.substring("near", 1, 8))
+            .sortWithinPartitions("back", "near", "far", "doc_id", "place"))
 
-    def matches(doc: np.ndarray, place: np.ndarray, after: np.ndarray,
-                before: np.ndarray) -> pa.RecordBatch:
+    def matches(doc: np.ndarray, place: np.ndarray, back: np.ndarray, near: np.ndarray,
+                far: np.ndarray) -> pa.RecordBatch:
         one, other = _neighbours(doc)
-        right, left = _common(after[one], after[other]), _common(before[one], before[other])
-        found = (right >= _GRAM) & (right + left >= min_words - 2 * _BLOCK + 2)
+        beside, beyond = _common(near[one], near[other]), _common(far[one], far[other])
+        found = ((back[one] == back[other]) & (beside >= _GRAM)
+                 & (beside + beyond >= min_words - 2 * _BLOCK + 2))
+        right, left = np.where(back[one], (beyond, beside), (beside, beyond))
         both = np.concatenate([one[found], other[found]])
         start, end = place[both] - np.tile(left[found], 2), place[both] + np.tile(right[found], 2)
         return pa.RecordBatch.from_arrays(
@@ -119,19 +130,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 continue
             doc = batch.column(0).fill_null(_NO_ID).to_numpy()
             place = batch.column(1).to_numpy()
-            after, before = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32)
-                             .reshape(-1, _REACH) for i in (2, 3))
+            back = batch.column(2).to_numpy(zero_copy_only=False)
+            near, far = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32)
+                         .reshape(-1, _REACH) for i in (3, 4))
             again = np.r_[False, (doc[1:] == doc[:-1]) & (place[1:] == place[:-1])
-                          & (after[1:] == after[:-1]).all(axis=1)
-                          & (before[1:] == before[:-1]).all(axis=1)]
-            held.append(tuple(x[~again] for x in (doc, place, after, before)))
-            alike = (after[:, :_GRAM // _BLOCK] == held[0][2][-1, :_GRAM // _BLOCK]).all()
-            if len(held) > 1 and alike and (doc == held[0][0][-1]).all():
+                          & (back[1:] == back[:-1]) & (near[1:] == near[:-1]).all(axis=1)
+                          & (far[1:] == far[:-1]).all(axis=1)]
+            held.append(tuple(x[~again] for x in (doc, place, back, near, far)))
+            alike = (near[:, :_GRAM // _BLOCK] == held[0][3][-1, :_GRAM // _BLOCK]).all()
+            if (len(held) > 1 and alike and (doc == held[0][0][-1]).all()
+                    and (back == held[0][2][-1]).all()):
                 continue
             rows = tuple(map(np.concatenate, zip(*held)))
             yield matches(*rows)
-            doc, after = rows[0], rows[2]
-            other = (doc != doc[-1]) | (after[:, :_GRAM // _BLOCK] != after[-1, :_GRAM // _BLOCK]).any(axis=1)
+            doc, near = rows[0], rows[3][:, :_GRAM // _BLOCK]
+            other = (doc != doc[-1]) | (near != near[-1]).any(axis=1)
             first = max(0, np.flatnonzero(np.r_[True, other])[-1] - 1)
             held = [tuple(x[first:] for x in rows)]
         if len(held) > 1:

@@ -82,6 +82,20 @@ def test_every_repeat_of_a_shared_passage_is_found(spark):
         (0, 1), (1, 0), (2, 0), (3, 0), (1, 4), (2, 4), (3, 4), (4, 3)}
 
 
+def test_a_common_ending_does_not_hide_a_shared_passage(spark):
+    draw = random.Random(6)
+    fresh = lambda n: [str(draw.random()) for _ in range(n)]
+    ending = fresh(30)
+    texts = []
+    for _ in range(60):
+        passage = fresh(21) + ending
+        texts += [fresh(30) + passage + fresh(30), fresh(30) + passage + fresh(30)]
+    texts += [fresh(40) + ending + fresh(40) for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string")
+    assert {r["doc_id"] for r in repeated_passages(docs).collect()} == set(range(120))
+
+
 def test_fingerprints_and_components(spark, odd_docs):
     texts = [*made_up_texts(400, 9), None, "", "One two", "one TWO", "one two"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
