@@ -26,9 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, and those without an id."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of every group of near duplicates.
+
+    Rows are told apart by a number of their own, as ids may repeat or be null.
+    The number is stored, so that it stays the same for every reader.
+    """
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), "text",
+                             F.struct(*docs.columns).alias("document")), "numbered")
+    first = near_duplicates(rows, id_col="row").where("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id").alias("row")), "row", "left_semi").select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stages in a row, on a small corpus."""
 
 import os
+import random
 
 import corpus_pipeline
 
@@ -16,3 +17,13 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_dir):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    draw = random.Random(1)
+    texts = {name: " ".join(str(draw.random()) for _ in range(80)) for name in "XYZW"}
+    rows = [(5, "X"), (5, "Y"), (3, "Y"), (None, "Z"), (None, "Z"), (7, "W"), (7, "W")]
+    docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts.values())
