@@ -3,8 +3,9 @@
 A short item inside a long document has a tiny Jaccard similarity with it, so
 items are partitioned by size, and documents are cut into overlapping windows
 of twice each size. MinHash then compares an item with windows not much longer
-than itself. Every candidate is verified by the exact share of the item's
-shingles that the document contains.
+than itself. Items of only a few shingles could slip through and are looked up by
+each of them. Every candidate is verified by the exact share of the item's shingles
+that the document contains.
 
 Documents stream past the items and are never shuffled. The items come in
 blocks of bounded size, one scan of the documents for each.
@@ -41,12 +42,18 @@ def _size_class(shingles: int) -> int:
     return size
 
 
+def _sharing(values: np.ndarray, known: np.ndarray, of: dict[int, set[int]]) -> set[int]:
+    """The items that have one of the values; ``known`` holds all of theirs, sorted."""
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return set().union(*(of[value] for value in np.unique(values[known[at] == values]).tolist()))
+
+
 def _shingles(words: list[str], width: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[i:] for i in range(width))))
 
 
 class ItemIndex:
-    """MinHash values of benchmark items by size, and their shingles."""
+    """MinHash values of benchmark items by size, or all hashes of short ones, and their shingles."""
 
     def __init__(self, items: list[tuple[int, str]], width: int, containment: float, hashes: int):
         self.width, self.containment = width, containment
@@ -58,16 +65,20 @@ class ItemIndex:
             tokens = _WORD.findall((text or "").lower())
             found = _shingles(tokens, width)
             if found:
-                least = (shingle_hashes(words.of(tokens), width)[:, None] * self.factors).min(axis=0)
-                for value in least.tolist():
-                    values[_size_class(len(tokens) - width + 1)][value].add(len(self.items))
+                own = shingle_hashes(words.of(tokens), width)
+                short = len(own) <= _STEP
+                for value in (own if short else (own[:, None] * self.factors).min(axis=0)).tolist():
+                    values[0 if short else _size_class(len(own))][value].add(len(self.items))
                 self.items.append((item_id, found))
         self.sizes = {size: (np.array(sorted(of), np.uint64), of)
                       for size, of in ((k, dict(v)) for k, v in values.items())}
+        self.short = self.sizes.pop(0, None)
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
-        """Items that share a MinHash value with a window of the shingles."""
-        found: set[int] = set()
+        """Items that share a MinHash value with a window of the shingles, or are short and share one."""
+        found = _sharing(hashes, *self.short) if self.short else set()
+        if not self.sizes:
+            return found
         blocks = []
         for i in range(0, len(hashes), _CHUNK):
             part = hashes[i:i + _CHUNK]
@@ -78,10 +89,7 @@ class ItemIndex:
         for size, (known, of) in self.sizes.items():
             halves = np.minimum.reduceat(least, np.arange(0, len(least), size // _STEP), axis=0)
             windows = np.minimum(halves[:-1], halves[1:]) if len(halves) > 1 else halves
-            windows = np.unique(windows)
-            at = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-            for value in windows[known[at] == windows].tolist():
-                found |= of[value]
+            found |= _sharing(np.unique(windows), known, of)
         return found
 
     def matches(self, text: str | None, words: WordHashes) -> list[dict]:

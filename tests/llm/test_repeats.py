@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from helpmatch.llm.decontamination import with_benchmark_matches
+from helpmatch.llm.decontamination import ItemIndex, with_benchmark_matches
 from helpmatch.llm.repeated_passages import _neighbours, repeated_passages
 from helpmatch.llm.shared_windows import frequent_hashes, without_repeats
 from helpmatch.llm.simhash import near_duplicates, simhash
+from helpmatch.llm.text import WordHashes
 
 
 def made_up_texts(n=300, seed=5):
@@ -137,3 +138,13 @@ def test_benchmark_items_are_found_in_long_documents(spark, odd_docs):
         assert {r["doc_id"]: [m["item_id"] for m in r["matches"]] for r in found} == {
             **{i: [i] for i in range(5)}, 5: [], 6: []}
     assert with_benchmark_matches(odd_docs, benchmark).columns == [*odd_docs.columns, "matches"]
+
+
+def test_no_short_benchmark_item_is_missed():
+    draw = random.Random(8)
+    fresh = lambda n: " ".join(f"w{draw.randint(0, 10**9)}" for _ in range(n))
+    items = [(i, fresh(5 + i % 2)) for i in range(400)]
+    index = ItemIndex(items, width=5, containment=0.8, hashes=32)
+    for i, item in items:
+        found = index.matches(f"{fresh(60)} {item} {fresh(60)}", WordHashes())
+        assert [m["item_id"] for m in found] == [i]
