@@ -209,7 +209,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
         (F.col("first") + F.pmod(F.xxhash64("embedding"), F.col("spread"))).alias("list"),
         F.lit(None).cast("bigint").alias("query"), "embedding", "ids", "cell",
         F.lit(None).cast("binary").alias("cells")))
-    passing = searched.select("embedding", "query").mapInArrow(
+    # A query costs far more here than its bytes suggest, so a small table is dealt out, too.
+    passing = searched.select("embedding", "query").repartition(
+        spark.sparkContext.defaultParallelism).mapInArrow(
         routed, f"list bigint, query bigint, embedding {kind}, cells binary").select(
         "list", "query", "embedding", F.lit(None).cast("array<bigint>").alias("ids"),
         F.lit(None).cast("bigint").alias("cell"), "cells")
