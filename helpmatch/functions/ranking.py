@@ -8,6 +8,8 @@ the local numbers into global ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,3 +44,27 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint"))
             .drop("_rowid", "_part", "_local", "_offset"))
+
+
+
+def with_earlier(df: DataFrame, keys: list[str], part: Column, order: list[Column],
+                 values: dict[str, Column], fold: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """Add, per group of ``keys``, the ``fold`` (sum or max) of ``values`` over the rows before each row.
+
+    ``part`` must never fall along ``order`` (an hour along a time, say) and cuts every
+    group into parts of a size that one task can sort. What whole parts add up to joins
+    what lies within a part, so a group that holds most rows is no bottleneck. The
+    first row has a sum of 0, or no maximum. Rows equal in ``order`` come in any order.
+    """
+    start = F.lit(0) if fold is F.sum else F.lit(None)
+    join = (lambda a, b: a + b) if fold is F.sum else F.greatest
+    rows = df.withColumn("_part", part)
+    inside = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*keys, "_part").agg(*[fold(c).alias(f"_{n}") for n, c in values.items()])
+              .select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_part").alias("_of"),
+                      *[F.coalesce(fold(f"_{n}").over(earlier), start).alias(f"_{n}") for n in values]))
+    same = [F.col(k) == F.col(f"_key_{k}") for k in keys] + [F.col("_part") == F.col("_of")]
+    folded = rows.select("*", *[F.coalesce(fold(c).over(inside), start).alias(n) for n, c in values.items()])
+    return folded.join(before, same).select(
+        *[F.col(c) for c in df.columns], *[join(F.col(n), F.col(f"_{n}")).alias(n) for n in values])

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpmatch.functions.dates import REPORT_DATE
 from helpmatch.operators import (
-    changes, cities, cleaning, forecast, matching, privacy, quality, registration, reports,
-    scoring, staffing, trends, volunteers)
+    bundles, changes, cities, cleaning, forecast, matching, need_history as history, privacy,
+    quality, registration, reports, roster, scoring, staffing, teams, trends, volunteers)
 from helpmatch.plans import nightly, views
 from helpmatch.session import fixed_dir, fresh_dir
 from helpmatch.sources.loading import load_tables as _load_tables
 from helpmatch.sources.loading import load_undeclared_tables
 from helpmatch.sources.tables import read_tables
-from helpmatch.streaming import filled_requests, monthly, need_changes
+from helpmatch.streaming import bursts, filled_requests, monthly, need_changes
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -408,3 +408,30 @@ def filled_requests_stream(spark, tables_dir, run_dir=None):
     query.awaitTermination()
     return filled_requests.current_filled_requests(
         spark, _t(spark, tables_dir).help_request, f"{run}/sink")
+
+
+def application_bursts_stream(spark, tables_dir, run_dir=None):
+    run = run_dir or fresh_dir(spark, "application-bursts-stream")
+    query = bursts.start_slots(spark, f"{tables_dir.rstrip('/')}/volunteer_application.parquet",
+                               f"{run}/checkpoint", f"{run}/sink")
+    query.awaitTermination()
+    return bursts.current_bursts(spark, f"{run}/sink")
+
+
+# Rosters, teams and needs
+
+def conflict_free_roster(spark, tables_dir):
+    """Writes the roster as a new table and returns it."""
+    return roster.conflict_free_roster(_t(spark, tables_dir), fresh_dir(spark, "roster"))
+
+
+def smallest_team(spark, tables_dir):
+    return teams.smallest_team(_t(spark, tables_dir))
+
+
+def skill_bundles(spark, tables_dir):
+    return bundles.skill_bundles(_t(spark, tables_dir))
+
+
+def need_history(spark, tables_dir):
+    return history.need_history(_t(spark, tables_dir))

@@ -20,6 +20,11 @@ def first_applications(applications: DataFrame) -> DataFrame:
             .groupBy("request_id", "volunteer_id").agg(F.min("modified").alias("modified")))
 
 
+def earliest(first: DataFrame) -> DataFrame:
+    """The first applications of several batches as if they had been one batch."""
+    return first.groupBy("request_id", "volunteer_id").agg(F.min("modified").alias("modified"))
+
+
 def start_first_applications(spark: SparkSession, source: str, checkpoint: str, sink: str,
                              available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -27,7 +32,7 @@ def start_first_applications(spark: SparkSession, source: str, checkpoint: str,
     writer = (stream_table(spark, source, "volunteer_application", max_files_per_trigger)
               .writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: write_batch_version(
-                  first_applications(df), sink, batch_id)))
+                  first_applications(df), sink, batch_id, earliest)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -65,9 +70,7 @@ def filled_requests(help_request: DataFrame, first: DataFrame) -> DataFrame:
 
 def current_filled_requests(spark: SparkSession, help_request: DataFrame, sink: str) -> DataFrame:
     """The filled requests, by all applications that the stream has stored."""
-    first = (stored_batches(spark, sink).groupBy("request_id", "volunteer_id")
-             .agg(F.min("modified").alias("modified")))
-    return filled_requests(help_request, first)
+    return filled_requests(help_request, earliest(stored_batches(spark, sink)))
 
 
 FILLED_REQUESTS_SQL = """

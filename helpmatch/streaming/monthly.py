@@ -22,6 +22,12 @@ def monthly_counts(applications: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("amount_of_applications")))
 
 
+def latest_table(stored: DataFrame) -> DataFrame:
+    """The table of the last of several batches, each of which stored all months."""
+    latest = stored.agg(F.max("batch_id")).scalar()
+    return stored.where(F.col("batch_id") == latest).select("month", "amount_of_applications")
+
+
 def start_monthly_applications(spark: SparkSession, source: str, checkpoint: str, sink: str,
                                available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -30,13 +36,12 @@ def start_monthly_applications(spark: SparkSession, source: str, checkpoint: str
                                          max_files_per_trigger))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch_version(df, sink, batch_id)))
+              .foreachBatch(lambda df, batch_id: write_batch_version(
+                  df, sink, batch_id, latest_table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_monthly_applications(spark: SparkSession, sink: str) -> DataFrame:
     """The latest complete table the stream has stored."""
-    stored = stored_batches(spark, sink)
-    latest = stored.agg(F.max("batch_id")).scalar()
-    return stored.where(F.col("batch_id") == latest).select("month", "amount_of_applications")
+    return latest_table(stored_batches(spark, sink))

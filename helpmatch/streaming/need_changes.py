@@ -32,6 +32,11 @@ def head_count_updates(changes: DataFrame, request_skill: DataFrame) -> DataFram
     return head_count_deltas(counting)
 
 
+def latest_head_counts(stored: DataFrame) -> DataFrame:
+    """(id, number_of_volunteers): of several batches, each request's last value."""
+    return stored.groupBy("id").agg(F.max_by("number_of_volunteers", "batch_id").alias("number_of_volunteers"))
+
+
 def start_head_counts(spark: SparkSession, source: str, help_request: DataFrame,
                       request_skill: DataFrame, checkpoint: str, sink: str,
                       available_now: bool = True,
@@ -44,7 +49,8 @@ def start_head_counts(spark: SparkSession, source: str, help_request: DataFrame,
     def store(batch: DataFrame, batch_id: int) -> None:
         changed = apply_deltas(base.join(batch.select(F.col("request_id").alias("id")), "id",
                                          "left_semi"), batch)
-        write_batch_version(changed, sink, batch_id)
+        write_batch_version(
+            changed.select("id", "number_of_volunteers"), sink, batch_id, latest_head_counts)
 
     writer = (deltas.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -55,9 +61,8 @@ def start_head_counts(spark: SparkSession, source: str, help_request: DataFrame,
 
 def current_head_counts(spark: SparkSession, help_request: DataFrame, sink: str) -> DataFrame:
     """(id, number_of_volunteers): originals overlaid with the latest stored values."""
-    latest = (stored_batches(spark, sink).groupBy("id")
-              .agg(F.max_by("number_of_volunteers", "batch_id").alias("latest"),
-                   F.max(F.lit(True)).alias("stored")))
+    latest = latest_head_counts(stored_batches(spark, sink)).select(
+        "id", F.col("number_of_volunteers").alias("latest"), F.lit(True).alias("stored"))
     joined = help_request.select("id", "number_of_volunteers").join(latest, "id", "left")
     value = F.when(F.col("stored"), F.col("latest")).otherwise(F.col("number_of_volunteers"))
     return joined.select("id", value.alias("number_of_volunteers"))

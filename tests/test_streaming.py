@@ -9,10 +9,10 @@ from helpmatch.operators import changes, trends
 from helpmatch.plans import jobs
 from helpmatch.session import RECOMMENDED_CONF
 from helpmatch.sources.tables import read_tables
-from helpmatch.streaming import monthly, need_changes
+from helpmatch.streaming import bursts, common, filled_requests, monthly, need_changes
 from helpmatch.streaming.common import stored_batches, write_batch_version
 
-from tests.conftest import rows_of
+from tests.conftest import duck, rows_of, sql_rows
 
 
 def _split_into_files(source, folder, parts):
@@ -95,7 +95,7 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     write_batch_version(spark.createDataFrame([(1, 12)], "month int, n bigint"), sink, 1)
     # Batch 1 replayed after a failure: the new attempt sits beside the old one.
     write_batch_version(spark.createDataFrame([(1, 12)], "month int, n bigint"), sink, 1)
-    assert len(os.listdir(os.path.join(sink, "batch_id=1"))) == 2
+    assert len(os.listdir(os.path.join(sink, "g0", "batch_id=1"))) == 2
     got = rows_of(stored_batches(spark, sink).select("batch_id", "month", "n"))
     assert got == [(0, 1, 10), (1, 1, 12)]
 
@@ -111,5 +111,56 @@ def test_jobs_resume_on_their_run_folder(spark, data_dir, tmp_path):
 def test_half_written_attempts_are_not_read(spark, tmp_path):
     sink = str(tmp_path / "sink")
     write_batch_version(spark.range(3), sink, 0)
-    spark.range(1).write.parquet(f"{sink}/batch_id=0/attempt=b")  # a later one that never finished
+    spark.range(1).write.parquet(f"{sink}/g0/batch_id=0/attempt=b")  # a later one that never finished
     assert stored_batches(spark, sink).count() == 3
+
+
+def test_bursts_do_not_depend_on_how_the_stream_is_cut(spark, data_dir, tmp_path, monkeypatch):
+    # Generations of two batches, so that stored slots are merged several times on the way.
+    monkeypatch.setattr(common, "BATCHES_PER_GENERATION", 2)
+    sf = os.path.join(data_dir, "sf0.01")
+    src = tmp_path / "apps"
+    src.mkdir()
+    table = pq.read_table(os.path.join(sf, "volunteer_application.parquet"))
+    order = table.to_pandas().sample(frac=1, random_state=1).index.to_numpy()  # neighbours in time come apart
+    for i in range(5):
+        pq.write_table(table.take(order[i::5]), str(src / f"part-{i}.parquet"))
+    ckpt, sink = str(tmp_path / "ckpt"), str(tmp_path / "sink")
+    first = bursts.start_slots(spark, str(src), ckpt, sink, available_now=False, max_files_per_trigger=1)
+    first.processAllAvailable()
+    first.stop()
+    bursts.start_slots(spark, str(src), ckpt, sink).awaitTermination()  # a restart counts nothing twice
+    got = rows_of(bursts.current_bursts(spark, sink))
+    assert got == sql_rows(duck(sf), bursts.APPLICATION_BURSTS_SQL) and got
+    assert sorted(os.listdir(sink)) == ["g0", "g1", "g2"]
+    assert {r[0] for r in stored_batches(spark, sink).select("batch_id").distinct().collect()} == {-1, 4}
+
+
+def test_applications_exactly_a_gap_apart_are_two_bursts(spark):
+    rows = [(1, f"2024-03-31 {t}") for t in (
+        "00:59:59.999999", "02:59:59.999999", "04:59:59.999998", "04:59:59.999998")] + [(2, None)]
+    apps = spark.createDataFrame(rows, "request_id bigint, modified string").selectExpr(
+        "request_id", "cast(modified as timestamp_ntz) modified")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Helsinki")  # where 3 a.m. does not exist that day
+    try:
+        found = bursts.bursts(bursts.slots(apps), min_applications=1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted((r["burst_start"].hour, r["applications"]) for r in found) == [(0, 1), (2, 3)]
+
+
+def test_generations_keep_heads_and_first_applications(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "BATCHES_PER_GENERATION", 2)
+    sink = str(tmp_path / "heads")
+    for batch, count in enumerate([5, None, 7, 8, None]):
+        write_batch_version(spark.createDataFrame([(1, count), (10 + batch, batch)], "id long, number_of_volunteers long"),
+                            sink, batch, need_changes.latest_head_counts)
+    requests = spark.createDataFrame([(i, 99) for i in (1, 10, 12, 14, 20)], "id long, number_of_volunteers long")
+    assert rows_of(need_changes.current_head_counts(spark, requests, sink)) == [
+        (1, None), (10, 0), (12, 2), (14, 4), (20, 99)]
+    sink = str(tmp_path / "first")
+    for batch, day in enumerate([3, 2, 4, 1, 5]):
+        write_batch_version(spark.createDataFrame([(1, "v", day)], "request_id long, volunteer_id string, modified int"),
+                            sink, batch, filled_requests.earliest)
+    assert rows_of(filled_requests.earliest(stored_batches(spark, sink))) == [(1, "v", 1)]
