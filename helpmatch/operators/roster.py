@@ -18,7 +18,7 @@ from helpmatch.functions.ranking import with_position, with_earlier
 from helpmatch.operators.relations import applicant_pairs
 from helpmatch.operators.reports import requests_by_priority
 from helpmatch.operators.scoring import match_scores
-from helpmatch.session import fresh_dir
+from helpmatch.session import stored
 from helpmatch.sources.tables import TableSet
 
 _BLOCK = 32  # days that make a block
@@ -71,12 +71,6 @@ def _with_clashes(pairs: DataFrame, asking: DataFrame) -> DataFrame:
     return asking.join(found, "number", "left")
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def greedy_roster(pairs: DataFrame) -> DataFrame:
     """Of ``pairs``, those on the roster, with their ``place`` in the request.
 
@@ -86,7 +80,7 @@ def greedy_roster(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("settled", F.lit(False))
     # Most volunteers' requests never clash: only pairs that could are asked again each round.
     clashes = _with_clashes(pairs, pairs)
-    pairs = _stored(clashes.select(*pairs.columns, ((F.col("first_clash") < F.col("number")) | (
+    pairs = stored(clashes.select(*pairs.columns, ((F.col("first_clash") < F.col("number")) | (
         F.col("last_clash") > F.col("number"))).alias("contested")), "roster-pairs")
     size = F.floor(F.col("number") / 4096)
     while not pairs.where(~F.col("settled")).isEmpty():
@@ -100,7 +94,7 @@ def greedy_roster(pairs: DataFrame) -> DataFrame:
         surely_busy = F.coalesce(F.col("first_clash_in") < F.col("number"), F.lit(False))
         out = ~F.col("settled") & ((F.col("in_ahead") >= F.col("wanted")) | surely_busy)
         now_in = F.col("settled") | ((F.col("ahead") < F.col("wanted")) & ~busy)
-        pairs = _stored(judged.where(~out).withColumn("settled", now_in).select(*pairs.columns), "roster-pairs")
+        pairs = stored(judged.where(~out).withColumn("settled", now_in).select(*pairs.columns), "roster-pairs")
     return with_earlier(pairs, ["request_id"], size, [F.col("number")], {"ahead": F.lit(1)}).withColumn(
         "place", F.col("ahead") + 1)
 

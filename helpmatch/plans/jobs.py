@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpmatch.functions.dates import REPORT_DATE
 from helpmatch.operators import (
-    bundles, changes, cities, cleaning, forecast, matching, need_history as history, privacy,
-    quality, registration, reports, roster, scoring, staffing, teams, trends, volunteers)
+    bundles, changes, cities, cleaning, duplicates, forecast, matching, need_history as history,
+    privacy, quality, registration, reports, roster, scoring, staffing, teams, trends, volunteers)
 from helpmatch.plans import nightly, views
 from helpmatch.session import fixed_dir, fresh_dir
 from helpmatch.sources.loading import load_tables as _load_tables
@@ -435,3 +435,7 @@ def skill_bundles(spark, tables_dir):
 
 def need_history(spark, tables_dir):
     return history.need_history(_t(spark, tables_dir))
+
+
+def duplicate_volunteers(spark, tables_dir):
+    return duplicates.duplicate_volunteers(_t(spark, tables_dir))

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -81,3 +81,10 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def fixed_dir(spark: SparkSession, purpose: str) -> str:
     """A stable folder under the shared folder (for targets a job replaces)."""
     return f"{shared_dir(spark)}/helpmatch/{purpose}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, so that nothing computes it again."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,8 +2,8 @@
 
 Each dataset (Parquet, or CSV with a header) becomes the table of the same
 name: cast to the declared schema with ANSI casts, so a value that cannot be
-cast fails the load instead of turning into NULL; a spreadsheet row-number
-column is dropped; the table is replaced, schema included. Text is never
+cast fails the load instead of turning into NULL, and so does a CSV row with more
+or fewer fields than the header; a spreadsheet row-number column is dropped; the table is replaced, schema included. Text is never
 trimmed or re-cased, and CSV columns are read as text so ids keep their
 leading zeros.
 
@@ -33,8 +33,10 @@ def _read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str) -> Data
     if fmt == "csv":
         # Every column as text: the declared cast decides the type, not inference.
         # Fields may hold line breaks, so a file is read whole by one task: load
-        # large datasets from Parquet.
+        # large datasets from Parquet. A row with a field too many or too few is an error, also
+        # where a column is not needed.
         return (spark.read.option("header", "true").option("inferSchema", "false")
+                .option("mode", "FAILFAST").option("columnPruning", "false")
                 .option("escape", '"').option("multiLine", "true").csv(path))
     return spark.read.format(fmt).load(path)
 

@@ -31,6 +31,21 @@ def test_a_value_of_the_wrong_type_fails_the_load(spark, tmp_path, ansi):
         spark.conf.set("spark.sql.ansi.enabled", before)
 
 
+@pytest.mark.parametrize("row", ["01,Oslo, Norway", "02", "0,01,Oslo, Norway", "0,02"])
+def test_a_row_with_a_field_too_many_or_too_few_fails_the_load(spark, tmp_path, row):
+    """Also behind a row-number column, which is dropped."""
+    header = "Unnamed: 0,id,name" if row.startswith("0,") else "id,name"
+    good = "1,03,Bergen" if row.startswith("0,") else "03,Bergen"
+    source, out = _csv(tmp_path, "city", f"{header}\n{good}\n{row}\n"), str(tmp_path / "out")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_tables(spark, source, out, ("city",))
+    (tmp_path / "city.csv").rename(tmp_path / "town.csv")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_undeclared_tables(spark, source, out, ["town"])
+    _csv(tmp_path, "city", f"{header}\n{good}\n")
+    assert load_tables(spark, source, out, ("city",)).collect()[0]["row_count"] == 1
+
+
 def test_an_unreadable_dataset_fails_the_load(spark, tmp_path):
     (tmp_path / "volunteer_range.parquet").mkdir()
     source = _csv(tmp_path, "city", "id,name\n001,A\n")
