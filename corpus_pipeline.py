@@ -18,6 +18,16 @@ from helpmatch.llm.text import read, store
 from helpmatch.llm.tokens import tokenizer_json
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The ids and texts, and all other columns as one, so that no operator's columns can clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col(c) if c == "text" else F.col(f"others.`{c}`") for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     fitted = fitted_ratios(docs, read(spark, tables, "labels"))
@@ -39,17 +49,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = with_benchmark_matches(docs, read(spark, tables, "benchmark"))
-    return found.where(F.size("matches") == 0).drop("matches")
+    found = with_benchmark_matches(_set_aside(docs), read(spark, tables, "benchmark"))
+    return _restored(found.where(F.size("matches") == 0), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace personal data by its kind, and count the characters anew."""
-    found = with_personal_data(docs)
-    found = found.withColumn("text", masked(F.col("text"), F.col("spans")))
+    found = with_personal_data(_set_aside(docs))
+    kept = _restored(found.withColumn("text", masked(F.col("text"), F.col("spans"))), docs.columns)
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
