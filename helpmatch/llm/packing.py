@@ -49,7 +49,8 @@ class SumOfSquares:
             self.closed.append([(doc, start, ids[start:start + self.length], total)])
             start += self.length
         if start < total:
-            self._put((doc, start, ids[start:], total))
+            # A copy: a view would keep all of a long document while its window is open.
+            self._put((doc, start, ids[start:].copy(), total))
         if self.open > self.max_open:
             self.settle()
 

@@ -66,7 +66,7 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def window_runs(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
-    """Runs of windows that choose the same group: its hash and 32 bits for each window.
+    """Runs of windows that choose the same group: its hash and each window's.
 
     ``shift`` is how far before the group the run's first window starts. Windows
     of ``frequent`` groups are runs of their own, with their own hash as group.
@@ -95,7 +95,6 @@ def window_runs(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
                     starts = np.flatnonzero(new)
                 ends = np.r_[starts[1:], len(windows)]
                 sure = known[starts]
-                prints = windows.astype(np.uint32)
                 # Rows that need no comparison are spread by where they come from.
                 spread = mixed(np.uint64(row.as_py() & (1 << 64) - 1) + starts.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
@@ -103,7 +102,7 @@ def window_runs(docs: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
                      pa.array([row.as_py()] * len(starts), pa.int64()),
                      pa.array(starts.astype(np.int32)),
                      pa.array(np.where(sure, ends - starts, shifts[starts]).astype(np.int32)),
-                     pa.array([b"" if s else prints[a:b].tobytes()
+                     pa.array([b"" if s else windows[a:b].tobytes()
                                for a, b, s in zip(starts, ends, sure)], pa.binary())],
                     names=["group", "row", "start", "shift", "prints"])
 
@@ -115,10 +114,10 @@ def _repeated(rows: pa.Table, width: int) -> pa.RecordBatch:
     """(row, start, end): words under windows that occur twice or more among ``rows``."""
     group, row, start, shift = (rows.column(i).to_numpy() for i in range(4))
     prints = rows.column(4).to_pylist()
-    counts = np.array([len(p) // 4 for p in prints], np.int64)
+    counts = np.array([len(p) // 8 for p in prints], np.int64)
     run = np.repeat(np.arange(len(counts)), counts)
     step = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    windows = np.frombuffer(b"".join(prints), np.uint32).astype(np.uint64)
+    windows = np.frombuffer(b"".join(prints), np.uint64)
     place = (shift[run] - step).astype(np.uint64)
     codes = mixed(mixed(group.view(np.uint64)[run] + place) ^ windows)
     _, same, often = np.unique(codes, return_inverse=True, return_counts=True)

@@ -21,6 +21,13 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+def largest_id(definition: str) -> int:
+    """The highest token id that a tokenizer can give."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values(), default=0)
+
+
 # Words of these letters and marks alone are lower-cased and cut into runs of
 # either kind; no other rule of the tokenizer touches them.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"

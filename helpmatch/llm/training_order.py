@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helpmatch.llm.text import mixed, read, store
-from helpmatch.llm.tokens import WordTokens, tokenizer_json
+from helpmatch.llm.tokens import WordTokens, largest_id, tokenizer_json
 from helpmatch.session import fresh_dir
 
 
@@ -90,9 +90,11 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
 
     Every document ends with ``end_id``, so null and empty texts are one id
     long. Repeated rows and null ids are written like any other; other columns
-    are ignored. An empty table gives no shards. The tokenizer's ids must be
-    below 65,536.
+    are ignored. An empty table gives no shards. A tokenizer with ids of 65,536 or
+    more is refused, as ids are stored in two bytes.
     """
+    if max(largest_id(tokenizer), end_id) >= 1 << 16:
+        raise ValueError("the tokenizer has ids of 65,536 or more, which two bytes cannot hold")
     texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
     rows = store(token_sequences(texts, tokenizer, length, end_id), "sequences",
                  compression="zstd")

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from helpmatch.llm.decontamination import ItemIndex, with_benchmark_matches
 from helpmatch.llm.repeated_passages import _neighbours, repeated_passages
-from helpmatch.llm.shared_windows import frequent_hashes, without_repeats
+from helpmatch.llm.shared_windows import _repeated, frequent_hashes, without_repeats
 from helpmatch.llm.simhash import near_duplicates, simhash
 from helpmatch.llm.text import WordHashes
 
@@ -47,6 +48,20 @@ def test_words_under_repeated_windows_go(spark):
         assert {r[0]: tuple(r)[1:] for r in rows} == want
 
 
+def test_many_different_windows_of_one_group_are_no_repeats():
+    n = 300_000
+    windows = np.random.default_rng(1).integers(0, 1 << 63, n + 1, np.uint64)
+    windows[-1] = windows[7]
+
+    def found(count):
+        return _repeated(pa.table({
+            "group": np.full(count, 5), "row": np.arange(count), "start": np.zeros(count, np.int32),
+            "shift": np.zeros(count, np.int32), "prints": [w.tobytes() for w in windows[:count]]}), 35)
+
+    assert found(n).num_rows == 0
+    assert sorted(found(n + 1).column(0).to_pylist()) == [7, n]
+
+
 def test_odd_rows_keep_their_words_or_count_as_copies(odd_docs):
     rows = without_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count()

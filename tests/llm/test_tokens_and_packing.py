@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -73,6 +74,30 @@ def test_training_order_holds_every_token_once(spark, odd_docs, tmp_path):
     assert later == rows[10:]
 
 
+def test_the_shards_hold_the_ids_in_the_permuted_order(spark, odd_docs, tmp_path):
+    path, docs = str(tmp_path / "order"), odd_docs.coalesce(1)
+    write_training_order(docs, path, DEFINITION, key=5, length=64, per_shard=7)
+    rows = {r["slot"]: r for r in read_training_order(spark, path, 64, 7).collect()}
+    in_order = [rows[slot] for slot in permuted(np.arange(len(rows)), len(rows), 5)]
+    written = b"".join(bytes(r["ids"])[:2 * r["n_tokens"]] for r in in_order)
+    want = np.concatenate([ids_of(r["text"]) for r in docs.collect()])
+    assert (np.frombuffer(written, "<u2") == want).all()
+    write_training_order(docs.limit(0), str(tmp_path / "none"), DEFINITION)
+    assert read_training_order(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_ids_too_large_for_two_bytes_are_refused(odd_docs, tmp_path):
+    with pytest.raises(ValueError, match="65,536"):
+        write_training_order(odd_docs, str(tmp_path / "order"), DEFINITION, end_id=1 << 16)
+
+
+def test_an_open_window_keeps_its_piece_alone():
+    packer = SumOfSquares(2048, 100)
+    packer.place(1, np.arange(1_000_005, dtype=np.uint32))
+    (window,) = [w for same in packer.windows.values() for w in same]
+    assert window[0][2].base is None and len(window[0][2]) == 1_000_005 % 2048
+
+
 def test_the_order_is_a_permutation():
     for size in (1, 2, 3, 17, 1000):
         assert sorted(permuted(np.arange(size), size, 3)) == list(range(size))
