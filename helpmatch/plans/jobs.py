@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from helpmatch.functions.dates import REPORT_DATE
 from helpmatch.operators import (
     bundles, changes, cities, cleaning, duplicates, forecast, matching, need_history as history,
-    privacy, quality, registration, reports, roster, scoring, staffing, teams, trends, volunteers)
+    privacy, quality, regions, registration, reports, roster, scoring, staffing, stand_ins, teams,
+    trends, volunteers)
 from helpmatch.plans import nightly, views
 from helpmatch.session import fixed_dir, fresh_dir
 from helpmatch.sources.loading import load_tables as _load_tables
@@ -439,3 +440,11 @@ def need_history(spark, tables_dir):
 
 def duplicate_volunteers(spark, tables_dir):
     return duplicates.duplicate_volunteers(_t(spark, tables_dir))
+
+
+def volunteering_regions(spark, tables_dir):
+    return regions.volunteering_regions(_t(spark, tables_dir))
+
+
+def stand_in_volunteers(spark, tables_dir):
+    return stand_ins.stand_in_volunteers(_t(spark, tables_dir))
