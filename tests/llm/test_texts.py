@@ -65,10 +65,16 @@ def test_surface_statistics_and_verdicts(spark, odd_docs):
     texts = [*good, *bad, "# a b c\n\na b c\na b c\nd <|>", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     ratios = ngram_ratios(docs, spark.range(60))
-    rows = {r["doc_id"]: r for r in judge_quality(docs, ratios, min_worst=-2.5).collect()}
+    rows = {r["doc_id"]: r for r in judge_quality(docs, ratios).collect()}
     assert all(rows[i]["kept"] for i in range(60)) and not any(rows[i]["kept"] for i in range(60, 120))
     assert tuple(rows[120])[1:6] == (12, 14, 4, 1, 9)
     assert rows[120]["base_failed"] and rows[121]["base_failed"] and rows[121]["n_words"] == 0
+    longer = docs.where("doc_id < 120").selectExpr(
+        "doc_id", "repeat(concat(text, ' '), 9) as text")
+    scores = judge_quality(longer, ratios, max_repeated=1).collect()  # length alone changes nothing
+    assert all(r["kept"] == (r["doc_id"] < 60) and abs(r["mean_ratio"] - rows[r["doc_id"]]["mean_ratio"]) < 1e-9
+               for r in scores)
+    assert judge_quality(docs.where("false"), ratios).count() == 0
     unjudged = judge_quality(odd_docs, ngram_ratios(odd_docs, spark.range(0)))
     assert unjudged.where("kept").count() == unjudged.where("not base_failed").count() > 0
 
