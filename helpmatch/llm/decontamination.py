@@ -8,7 +8,8 @@ each of them. Every candidate is verified by the exact share of the item's shing
 that the document contains.
 
 Documents stream past the items and are never shuffled. The items come in
-blocks of bounded size, one scan of the documents for each.
+blocks of bounded size, one scan of the documents for each; what a scan found is
+stored before the next, so that no task holds more than one block.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helpmatch.llm.text import WordHashes, read, shingle_hashes
+from helpmatch.llm.text import WordHashes, read, shingle_hashes, store
 
 _WORD = re.compile(r"\w+")
 _STEP = 8  # windows start and end at multiples of so many shingles
@@ -127,6 +128,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str
     for number in range(blocks):
         rows = [tuple(r) for r in items.where(block == number).collect()]
         docs = _scan(docs, ItemIndex(rows, width, containment, hashes), text_col)
+        if number < blocks - 1:
+            docs = store(docs, "benchmark_matches")
     return docs
 
 

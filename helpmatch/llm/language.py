@@ -10,7 +10,7 @@ likelihood, so that a few ambiguous words do not add a language.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from helpmatch.llm.text import read
 
 BUCKETS = 1 << 16  # trigrams are hashed to so many counts per language
-_CHUNK = 1 << 20  # characters handled at once, which bounds the memory for long texts
+_CHUNK = 1 << 20  # characters handled at once, fewer if there are many languages
 UNKNOWN = "und"
 
 
@@ -30,14 +30,14 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
-def trigrams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def trigrams(text: str, chunk: int = _CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Trigram buckets of a text's words, and where in them each word starts.
 
     A word is a run of letters; its first and last trigram hold its edge.
     """
     text = text.lower()
-    for start in range(0, len(text), _CHUNK):
-        raw = text[start:start + _CHUNK].encode("utf-32-le", "replace")
+    for start in range(0, len(text), chunk):
+        raw = text[start:start + chunk].encode("utf-32-le", "replace")
         points = np.zeros(len(raw) // 4 + 2, np.uint32)
         points[1:-1] = np.frombuffer(raw, "<u4")
         letter = _letters()[points]
@@ -75,6 +75,8 @@ def trigram_counts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 class LanguageModel:
     """Log-probabilities of trigram buckets, one row of ``BUCKETS`` floats per language."""
 
+    cells = 1 << 22  # characters times languages handled at once
+
     def __init__(self, names: list[str], log_p: np.ndarray):
         self.names, self.log_p = names, log_p
 
@@ -96,22 +98,36 @@ class LanguageModel:
         table = np.log(table / table.sum(axis=1, keepdims=True))
         return cls(names, np.ascontiguousarray(table.T, np.float32))
 
+    def likelihoods(self, text: str, chunk: int) -> Iterator[np.ndarray]:
+        """How likely each word is in each language, relative to its likeliest one."""
+        for buckets, starts in trigrams(text, chunk):
+            if len(starts):
+                words = np.add.reduceat(self.log_p[buckets], starts, axis=0).astype(np.float64)
+                yield np.exp(words - words.max(axis=1, keepdims=True)) + 1e-30
+
     def identify(self, text: str | None) -> tuple[str, float, dict[str, float]]:
-        """The text's main language, its share, and the shares of all its languages."""
-        parts = [np.add.reduceat(self.log_p[buckets], starts, axis=0)
-                 for buckets, starts in trigrams(text or "") if len(starts)]
-        if not parts or not self.names:
+        """The text's main language, its share, and the shares of all its languages.
+
+        Texts longer than one chunk are read again for every pass over their words.
+        """
+        if not text or not self.names:
             return UNKNOWN, 0.0, {}
-        words = np.concatenate(parts).astype(np.float64)
-        top = words.max(axis=1, keepdims=True)
-        likelihood = np.exp(words - top) + 1e-30
-        shares, _ = mixture(likelihood)
+        chunk = min(_CHUNK, self.cells // len(self.names))
+        held = list(self.likelihoods(text, chunk)) if len(text) <= chunk else None
+
+        def parts() -> Iterable[np.ndarray]:
+            return self.likelihoods(text, chunk) if held is None else held
+
+        n_words = sum(map(len, parts()))
+        if not n_words:
+            return UNKNOWN, 0.0, {}
+        shares, _ = mixture(parts, np.arange(len(self.names)))
         order = np.argsort(-shares, kind="stable")
-        penalty = 2 * np.log(len(words) + 1)
+        penalty = 2 * np.log(n_words + 1)
         best, best_value = None, -np.inf
         for size in range(1, len(order) + 1):
             chosen = order[:size]
-            share, value = mixture(likelihood[:, chosen])
+            share, value = mixture(parts, chosen)
             if value - penalty * size <= best_value:
                 break
             best, best_value = dict(zip(chosen, share)), value - penalty * size
@@ -120,18 +136,25 @@ class LanguageModel:
                 {self.names[k]: float(v) for k, v in best.items()})
 
 
-def mixture(likelihood: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:
-    """The shares of the columns that make the rows most likely, and that log-likelihood."""
-    shares = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
+def mixture(parts: Callable[[], Iterable[np.ndarray]], chosen: np.ndarray,
+            rounds: int = 30) -> tuple[np.ndarray, float]:
+    """The shares of the chosen columns that make the rows most likely, and that log-likelihood.
+
+    ``parts`` gives the rows in blocks, anew for every pass.
+    """
+    shares = np.full(len(chosen), 1 / len(chosen))
     if len(shares) > 1:
         for _ in range(rounds):
-            joint = likelihood * shares
-            new = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
-            moved = np.abs(new - shares).max()
-            shares = new
+            total, n = np.zeros(len(chosen)), 0
+            for likelihood in parts():
+                joint = likelihood[:, chosen] * shares
+                total += (joint / joint.sum(axis=1, keepdims=True)).sum(axis=0)
+                n += len(joint)
+            moved = np.abs(total / n - shares).max()
+            shares = total / n
             if moved < 1e-3:
                 break
-    return shares, float(np.log(likelihood @ shares).sum())
+    return shares, float(sum(np.log(part[:, chosen] @ shares).sum() for part in parts()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

@@ -1,6 +1,7 @@
 """Copies, near copies and shared passages against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -155,6 +156,25 @@ def test_benchmark_items_are_found_in_long_documents(spark, odd_docs):
     assert with_benchmark_matches(odd_docs, benchmark).columns == [*odd_docs.columns, "matches"]
 
 
+def test_benchmark_matches_equal_brute_force(spark, capsys):
+    texts, items = made_up_texts(300, 21), [t for t in made_up_texts(60, 22) if len(t.split()) > 4]
+    items += [" ".join(t.split()[3:60]) for t in texts[:100]]
+
+    def shingles(text):
+        words = re.findall(r"\w+", text.lower())
+        return set(zip(*(words[i:] for i in range(5))))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = with_benchmark_matches(docs, benchmark, block_chars=sum(map(len, items)) // 3)
+    found = {(r["doc_id"], m["item_id"]) for r in rows.collect() for m in r["matches"]}
+    want = {(i, j) for j, item in enumerate(map(shingles, items)) if item
+            for i, text in enumerate(map(shingles, texts)) if len(item & text) >= 0.8 * len(item)}
+    assert len(want) > 100 and found == want
+    rows.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # one block of items at a time
+
+
 def test_no_short_benchmark_item_is_missed():
     draw = random.Random(8)
     fresh = lambda n: " ".join(f"w{draw.randint(0, 10**9)}" for _ in range(n))

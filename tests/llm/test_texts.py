@@ -3,12 +3,15 @@
 import base64
 import hashlib
 import os
+import random
 import re
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from helpmatch.llm.archive import read_archive, write_archive
-from helpmatch.llm.language import LanguageModel, document_languages, identify_languages
+from helpmatch.llm.language import BUCKETS, LanguageModel, document_languages, identify_languages, trigrams
 from helpmatch.llm.personal_data import masked, with_personal_data
 from helpmatch.llm.quality import document_quality, judge_quality, ngram_ratios
 
@@ -31,6 +34,33 @@ def test_known_forms_and_their_limits(spark, odd_docs):
     assert with_personal_data(odd_docs).count() == odd_docs.count()
 
 
+def test_known_forms_equal_a_search_text_by_text(spark):
+    # Random strings of the characters that the forms are made of, and card numbers made up from them.
+    def valid(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        if kind == "ip":
+            return all(int(part) < 256 for part in value.split("."))
+        if kind == "card":
+            total = sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10))
+                        for i, d in enumerate(reversed(digits)))
+            return 16 <= len(digits) <= 19 and total % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    forms = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
+             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 120)))
+             for alphabet in ("12@a.-%é", "0123.", "0123456789 -", "0123456789012345678901234567 -", "+0123456789 (.-😀")
+             for _ in range(300)]
+    rows = with_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    found = {r["doc_id"]: [tuple(s) for s in r["base_spans"]] for r in rows.collect()}
+    want = {i: [(kind, m.start(), m.end()) for kind, form in forms.items()
+                for m in re.finditer(form, text) if valid(kind, m[0])] for i, text in enumerate(texts)}
+    assert {kind for spans in want.values() for kind, _, _ in spans} == set(forms)
+    assert found == want
+
+
 def test_words_that_introduce_known_forms_reveal_others(spark):
     # Phone numbers are made up for the test.
     rows = [(i, f"Reach us, tel: +1 234 555 {1000 + i}") for i in range(12)]
@@ -59,6 +89,30 @@ def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
     assert nothing.identify("words") == ("und", 0.0, {})
 
 
+def test_memory_for_long_texts_does_not_grow_with_words_times_languages():
+    # Made-up languages, each with letters of its own; the text mixes two of them.
+    draw = random.Random(3)
+
+    def words(language, n):
+        letters = [chr(0x4E00 + 9 * language + i) for i in range(9)]
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(n))
+
+    table = np.full((100, BUCKETS), 0.1)
+    for language in range(100):
+        for buckets, _ in trigrams(words(language, 2000)):
+            table[language] += np.bincount(buckets, minlength=BUCKETS)
+    log_p = np.log(table / table.sum(axis=1, keepdims=True)).T.astype(np.float32)
+    model = LanguageModel([f"l{i:02}" for i in range(100)], log_p)
+    text = f"{words(7, 30_000)} {words(8, 20_000)}"
+    tracemalloc.start()
+    found = model.identify(text)
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    model.cells = 1 << 30  # all of it at once
+    assert found[0] == model.identify(text)[0] == "l07" and set(found[2]) == {"l07", "l08"}
+    assert abs(found[1] - model.identify(text)[1]) < 1e-3
+
+
 def test_surface_statistics_and_verdicts(spark, odd_docs):
     good = [" ".join(f"calm{(i * k) % 97}x{k}" for k in range(60)) for i in range(60)]
     bad = [text + " nasty" for text in good]
