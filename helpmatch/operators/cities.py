@@ -59,9 +59,19 @@ def _located_applicants(t: TableSet) -> DataFrame:
 
 
 def applicants_per_city(t: TableSet) -> DataFrame:
-    """(city, applicant_amount): distinct applicants, valid or not, per city name."""
-    return (_located_applicants(t).groupBy("city")
-            .agg(F.countDistinct("volunteer_id").alias("applicant_amount")))
+    """(city, applicant_amount): distinct applicants, valid or not, per city name.
+
+    A request's cities travel as one list. They are united per applicant, which is
+    bounded by the number of cities, and then only counted: a campaign in very many
+    cities does not turn each of its applicants into as many rows to tell apart.
+    """
+    places = (t.request_location.join(_cities(t), "city_id")
+              .groupBy("request_id").agg(F.array_sort(F.collect_set(F.struct("city"))).alias("places")))
+    return (t.volunteer_application.select("request_id", "volunteer_id")
+            .join(places, "request_id")
+            .groupBy("volunteer_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
+            .select("volunteer_id", F.explode("places").alias("place"))
+            .groupBy("place.city").agg(F.count("volunteer_id").alias("applicant_amount")))
 
 
 def approx_applicants_per_city(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataFrame:
