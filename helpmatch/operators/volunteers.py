@@ -4,15 +4,54 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpmatch.functions.dates import REPORT_DATE, as_date
-from helpmatch.operators.relations import applicant_pairs
+from helpmatch.functions.tiles import compare_in_tiles, shared_weights
+from helpmatch.operators.relations import listed
 from helpmatch.operators.scoring import BONUS, request_max_points
 from helpmatch.sources.tables import TableSet
 
 
+_FOUND = pa.schema([("volunteer_id", pa.string()), ("request_id", pa.int64()),
+                    ("priority_value", pa.int64()), ("skill_match", pa.float64())])
+
+
+def _best_requests(people: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of ``offers`` for each of ``people``, without those applied to."""
+    if not len(people) or not len(offers):
+        return _FOUND.empty_table()
+    ids, priority = offers["request_id"].to_numpy(), offers["priority_value"]
+    # Of equal scores the first is taken, so offers are put in the order of ties.
+    offers = offers.take(np.lexsort((ids, -priority.fill_null(0).to_numpy(), priority.is_null().to_numpy())))
+    ids, most = offers["request_id"].to_numpy(), offers["max_importance"].to_numpy()
+    by_id = np.argsort(ids)
+    applied = people["applied"].combine_chunks()
+    who, what = pc.list_parent_indices(applied).to_numpy(), applied.flatten().to_numpy()
+    place = by_id[np.minimum(np.searchsorted(ids, what, sorter=by_id), len(ids) - 1)]
+    here = ids[place] == what
+    who, place = who[here], place[here]
+    found = []
+    for rows, points, shared in shared_weights(people["skills"], offers["skills"]):
+        scores = np.where(shared, points / most, -np.inf)
+        known = slice(*np.searchsorted(who, [rows.start, rows.stop]))
+        scores[who[known] - rows.start, place[known]] = -np.inf
+        every = np.arange(len(scores))
+        for _ in range(min(k, len(ids))):
+            best = scores.argmax(axis=1)
+            score = scores[every, best]
+            some = np.isfinite(score)
+            found.append((every[some] + rows.start, best[some], score[some]))
+            scores[every, best] = -np.inf
+    row, best, score = map(np.concatenate, zip(*found))
+    return pa.table({"volunteer_id": people["volunteer_id"].take(row), "request_id": ids[best],
+                     "priority_value": offers["priority_value"].take(best), "skill_match": score}, _FOUND)
+
+
 def recommend_requests(t: TableSet, as_of: dt.date | str | None = None, k: int = 5) -> DataFrame:
     """The ``k`` open requests that suit each volunteer best and that they have not applied to.
 
@@ -21,32 +60,37 @@ def recommend_requests(t: TableSet, as_of: dt.date | str | None = None, k: int =
     skills. ``skill_match`` is the volunteer's skill points over the request's
     maximum; ties go to the higher priority, then the lower id.
 
-    Volunteers and requests meet on city and skill at once. Every shared city
-    yields the same points, so they are added up per city and one city's sum is
-    taken, which keeps the joined rows out of a distinct step.
+    Volunteers and requests of a city are compared in tiles, which return the ``k`` best
+    per volunteer, so work on disk grows with the people and not with the pairs.
     """
     requests = (t.help_request.where(F.col("register_by_date") > as_date(as_of))
                 .join(request_max_points(t), "id").where("max_importance != 0")
                 .select(F.col("id").alias("request_id"), "title", "priority_value", "max_importance"))
+    worth = F.coalesce((F.col("value") + 1).cast("double"), F.lit(0.0))
     wanted = (t.request_skill.select("request_id", "skill_name", "value").distinct()
-              .join(requests.select("request_id"), "request_id", "left_semi")
+              .groupBy("request_id", "skill_name").agg(F.sum(worth).alias("worth"))
+              .groupBy("request_id").agg(F.collect_list(F.struct("skill_name", "worth")).alias("skills"))
+              .join(requests.drop("title"), "request_id")
               .join(t.request_location.select("request_id", "city_id").distinct(), "request_id"))
-    liked = t.interest_assignment.select(
-        "volunteer_id", F.col("interest_name").alias("skill_name"), F.lit(BONUS).alias("bonus")).distinct()
-    held = (t.skill_assignment.select("volunteer_id", "skill_name").distinct()
-            .join(liked, ["volunteer_id", "skill_name"], "left")
-            .join(t.volunteer_range.select("volunteer_id", "city_id").distinct(), "volunteer_id"))
-    worth = F.coalesce((F.col("value") + 1).cast("double"), F.lit(0.0))
-    points = (held.join(wanted, ["city_id", "skill_name"])
-              .groupBy("volunteer_id", "request_id", "city_id")
-              .agg(F.sum(worth * F.coalesce("bonus", F.lit(1.0))).alias("points"))
-              .groupBy("volunteer_id", "request_id").agg(F.max("points").alias("points")))
+    applied = t.volunteer_application.select("request_id", "volunteer_id").join(
+        requests.select("request_id"), "request_id", "left_semi")
+    held = (listed(t.skill_assignment, "volunteer_id", "skill_name", "held")
+            .join(listed(t.interest_assignment, "volunteer_id", "interest_name", "interests"), "volunteer_id", "left")
+            .join(listed(applied, "volunteer_id", "request_id", "applied"), "volunteer_id", "left")
+            .join(listed(t.volunteer_range, "volunteer_id", "city_id", "cities"), "volunteer_id")
+            .select("volunteer_id", F.transform("held", lambda skill: F.struct(skill, F.when(
+                F.array_contains("interests", skill), BONUS).otherwise(1.0).alias("bonus"))).alias("skills"),
+                F.coalesce("applied", F.array().cast("array<bigint>")).alias("applied"),
+                F.explode("cities").alias("city_id")))
+    found = compare_in_tiles(
+        held, wanted, "city_id", ("volunteer_id", "request_id"), (t.volunteer_range, t.request_location),
+        "volunteer_id string, request_id bigint, priority_value bigint, skill_match double",
+        lambda people, offers: _best_requests(people, offers, k))
+    # A request found in two cities has one rank.
     best = Window.partitionBy("volunteer_id").orderBy(
         F.desc("skill_match"), F.desc_nulls_last("priority_value"), "request_id")
-    return (points.join(applicant_pairs(t), ["volunteer_id", "request_id"], "left_anti")
-            .join(requests, "request_id")
-            .withColumn("skill_match", F.col("points") / F.col("max_importance"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.dense_rank().over(best)).where(F.col("rank") <= k).distinct()
+            .join(requests.select("request_id", "title"), "request_id")
             .select("volunteer_id", F.col("rank").cast("bigint"), "request_id", "title", "skill_match"))
 
 
