@@ -1,49 +1,53 @@
 """Who could take over if a volunteer drops out.
 
 Volunteers alike in skills are interchangeable here, so sets of skills are compared,
-not people, and each set once for all places it is asked for in a city. In a city
-with few different sets every one that shares a skill is compared. In a crowded one,
-sets are hashed, whole and with up to two skills left out, and only those that
-agree in a hash are: there are enough close ones, and distant ones would not be
-among the best.
+not people, and each set once for all places it is asked for in a city. Sets of a city
+are compared in tiles, from which only the most similar ones are returned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpmatch.functions.tiles import compare_in_tiles, shared_weights
 from helpmatch.session import stored
 from helpmatch.sources.tables import TableSet
 
-CROWDED = 500  # different sets of skills in a city from which they are hashed
+CROWDED = 20_000  # different sets of skills in a city from which they are compared in parts
 
+_FOUND = pa.schema([("city_id", pa.string()), ("asked", pa.string()), ("other", pa.string()),
+                    ("free", pa.int64()), ("similarity", pa.float64())])
 
-def _without_each(sets: Column) -> Column:
-    """Every set of ``sets``, and each again with one element left out; none of them empty."""
-    fewer = F.transform(sets, lambda s: F.transform(s, lambda skill: F.array_remove(s, skill)))
-    return F.filter(F.array_distinct(F.concat(sets, F.flatten(fewer))), lambda s: F.size(s) > 0)
 
-
-def _keys(skills: str) -> Column:
-    """What sets of skills are found by: hashes in a crowded city, else the skills themselves."""
-    near = _without_each(_without_each(F.array(skills)))
-    return F.when(F.col("crowded"), F.transform(near, lambda s: F.xxhash64(s))).otherwise(
-        F.transform(skills, lambda s: F.xxhash64(s)))
-
-
-def similar_sets(asked: DataFrame, offered: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """(city_id, skills, other, similarity): sets ``offered`` in a city beside those ``asked`` for there.
-
-    Both have ``city_id`` and ``skills``, sorted and each set once a city.
-    """
-    cities = offered.groupBy("city_id").agg((F.count("*") > crowded).alias("crowded"))
-    left = asked.join(cities, "city_id").select("city_id", "skills", F.explode(_keys("skills")).alias("key"))
-    right = offered.join(cities, "city_id").select(
-        "city_id", F.col("skills").alias("other"), F.explode(_keys("skills")).alias("key"))
-    pairs = left.join(right, ["city_id", "key"]).select("city_id", "skills", "other").distinct()
-    both = F.size(F.array_intersect("skills", "other"))
-    return pairs.withColumn("similarity", both / (F.size("skills") + F.size("other") - both)).where(both > 0)
+def _most_similar(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """For each set ``asked`` for, the most similar ones ``offered`` that have ``k`` free people together."""
+    if not len(asked) or not len(offered):
+        return _FOUND.empty_table()
+    offered = offered.sort_by("set")
+    free = offered["free"].to_numpy()
+    sizes, others = (np.diff(table["skills"].combine_chunks().offsets.to_numpy()) for table in (asked, offered))
+    found = []
+    for rows, both, _ in shared_weights(asked["skills"], offered["skills"]):
+        similar = both / (sizes[rows, None] + others - both)
+        open_rows, most = np.arange(len(similar)), 4 * k
+        while len(open_rows):
+            # Most sets have enough people among the first few; only the others are sorted further.
+            most = min(most, len(free))
+            near = np.argpartition(-similar[open_rows], most - 1, axis=1)[:, :most]
+            score = np.take_along_axis(similar[open_rows], near, axis=1)
+            order = np.argsort(-score, axis=1, kind="stable")
+            near, score = np.take_along_axis(near, order, axis=1), np.take_along_axis(score, order, axis=1)
+            ahead = np.cumsum(free[near], axis=1) - free[near]
+            done = (ahead[:, -1] >= k) | (score[:, -1] == 0) | (most == len(free))
+            row, place = np.nonzero((ahead < k) & (score > 0) & done[:, None])
+            found.append((open_rows[row] + rows.start, near[row, place], score[row, place]))
+            open_rows, most = open_rows[~done], 4 * most
+    row, other, score = map(np.concatenate, zip(*found))
+    return pa.table({"city_id": asked["city_id"].take(row), "asked": asked["set"].take(row),
+                     "other": offered["set"].take(other), "free": free[other], "similarity": score}, _FOUND)
 
 
 def stand_in_volunteers(t: TableSet, k: int = 5, crowded: int = CROWDED) -> DataFrame:
@@ -51,33 +55,51 @@ def stand_in_volunteers(t: TableSet, k: int = 5, crowded: int = CROWDED) -> Data
 
     A stand-in has one of the request's cities in their range, is not assigned to it, and
     shares a skill with the volunteer. ``similarity`` is the number of skills both hold over
-    the number either holds; equals go by id. Similarities are exact; in crowded cities a
-    better stand-in may be missed.
+    the number either holds. No better stand-in is missed; which of equals are named is open.
     """
-    skills = t.skill_assignment.groupBy("volunteer_id").agg(F.array_sort(F.collect_set("skill_name")).alias("skills"))
+    # A set of skills goes by the lowest id of those who have it.
+    skills = stored(t.skill_assignment.groupBy("volunteer_id").agg(
+        F.array_sort(F.collect_set("skill_name")).alias("skills")), "skills")
+    sets = stored(skills.groupBy("skills").agg(F.min("volunteer_id").alias("set")), "sets")
+    holders = stored(skills.join(sets, "skills").select("volunteer_id", "set"), "holders")
     assigned = t.volunteer_assignment.distinct()
-    staffed = stored(assigned.join(skills, "volunteer_id").select("request_id", "volunteer_id", "skills"), "staffed")
-    # Everybody assigned to a request is barred from it, so as many more are needed to choose from.
-    enough = (assigned.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0) + k
-    wanted = stored(staffed.select("request_id", "skills").distinct()
+    staffed = stored(assigned.join(holders, "volunteer_id").select("request_id", "volunteer_id", "set"), "staffed")
+    wanted = stored(staffed.select("request_id", "set").distinct()
                     .join(t.request_location.select("request_id", "city_id").distinct(), "request_id"), "wanted")
-    # Of people with the same skills in a city, only the first so many can be needed.
-    same = Window.partitionBy("city_id", "skills").orderBy("volunteer_id")
-    people = stored(t.volunteer_range.distinct().join(skills, "volunteer_id")
-                    .withColumn("place", F.row_number().over(same)).where(F.col("place") <= enough), "people")
-    offered = people.groupBy("city_id", "skills").agg(F.count("*").alias("people"))
-    near = similar_sets(wanted.select("city_id", "skills").distinct(), offered.select("city_id", "skills"), crowded)
-    best = Window.partitionBy("city_id", "skills").orderBy(F.desc("similarity"), "other")
-    ahead = F.coalesce(F.sum("people").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    near = (near.join(offered.withColumnRenamed("skills", "other"), ["city_id", "other"])
-            .withColumn("ahead", ahead).where(F.col("ahead") < enough).drop("people", "ahead"))
-    choices = near.join(people.select("city_id", F.col("skills").alias("other"), F.col("volunteer_id").alias("stand_in")),
-                        ["city_id", "other"]).select("city_id", "skills", "stand_in", "similarity")
+    living = (t.volunteer_range.distinct().join(holders, "volunteer_id")
+              .join(assigned.select("volunteer_id", F.lit(0).alias("idle")).distinct(), "volunteer_id", "left")
+              .withColumn("idle", F.coalesce("idle", F.lit(1))))
+    # Of people with the same skills in a city, a few who are assigned to nothing are enough for
+    # every request. Where these are lacking, as many more are kept as one request can bar.
+    taken = (living.join(assigned, "volunteer_id").groupBy("city_id", "set", "request_id").count()
+             .groupBy("city_id", "set").agg(F.max("count").alias("taken")))
+    same = Window.partitionBy("city_id", "set")
+    barred = F.when(F.sum("idle").over(same) >= k, 0).otherwise(F.coalesce("taken", F.lit(0)))
+    people = stored(living.join(taken, ["city_id", "set"], "left").withColumn("taken", barred)
+                    .withColumn("place", F.row_number().over(same.orderBy(F.desc("idle"), "volunteer_id")))
+                    .where(F.col("place") <= F.col("taken") + k), "people")
+    offered = stored(people.groupBy("city_id", "set").agg((F.count("*") - F.max("taken")).alias("free")), "offered")
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        return rows.join(sets, "set").withColumn(
+            "skills", F.transform("skills", lambda skill: F.struct(skill, F.lit(1.0).alias("weight"))))
+
+    asked = stored(wanted.select("city_id", "set").distinct(), "asked")
+    near = compare_in_tiles(
+        weighted(asked), weighted(offered), "city_id", ("set", "set"), (asked, offered),
+        "city_id string, asked string, other string, free bigint, similarity double",
+        lambda some, others: _most_similar(some, others, k), crowded)
+    best = Window.partitionBy("city_id", "asked").orderBy(F.desc("similarity"), "other")
+    ahead = F.coalesce(F.sum("free").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    choices = (near.withColumn("ahead", ahead).where(F.col("ahead") < k)
+               .join(people.select("city_id", F.col("set").alias("other"), F.col("volunteer_id").alias("stand_in")),
+                     ["city_id", "other"])
+               .select("city_id", F.col("asked").alias("set"), "stand_in", "similarity"))
     barred = assigned.select("request_id", F.col("volunteer_id").alias("stand_in"))
-    order = Window.partitionBy("request_id", "skills").orderBy(F.desc("similarity"), "stand_in")
-    ranked = (wanted.join(choices, ["city_id", "skills"])
-              .select("request_id", "skills", "stand_in", "similarity").distinct()
+    order = Window.partitionBy("request_id", "set").orderBy(F.desc("similarity"), "stand_in")
+    ranked = (wanted.join(choices, ["city_id", "set"])
+              .select("request_id", "set", "stand_in", "similarity").distinct()
               .join(barred, ["request_id", "stand_in"], "left_anti")
               .withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k))
-    return staffed.join(ranked, ["request_id", "skills"]).select(
+    return staffed.join(ranked, ["request_id", "set"]).select(
         "request_id", "volunteer_id", "rank", "stand_in", "similarity")

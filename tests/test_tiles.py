@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from helpmatch.functions.tiles import compare_in_tiles
+from helpmatch.operators.stand_ins import stand_in_volunteers
 from helpmatch.operators.volunteers import recommend_requests
 from helpmatch.sources.tables import TableSet
 
@@ -51,6 +52,22 @@ def test_recommendations_shuffle_no_pairs(spark):
     assert shuffled_rows(best) < n * n / 4
 
 
+def test_stand_ins_do_not_multiply_with_the_staff_of_one_request(spark):
+    n = 400
+    t = crowded_city(spark, n)
+    # Request 0 has half of the people; every third of them has a second skill of their own.
+    people = spark.range(n).select(F.format_string("v%05d", "id").alias("volunteer_id"), "id")
+    own = people.where("id % 3 = 0").select("volunteer_id", F.concat(F.lit("s"), "id").alias("skill_name"))
+    t = t.replace(skill_assignment=t.skill_assignment.unionByName(own), volunteer_assignment=people.where(
+        "id % 2 = 0").select("volunteer_id", F.lit(0).alias("request_id")))
+    found = stand_in_volunteers(t)
+    rows = found.collect()
+    assert len(rows) == 5 * n // 2
+    assert all(int(r["stand_in"][1:]) % 2 for r in rows)
+    assert {r["similarity"] for r in rows} == {1.0, 0.5}
+    assert shuffled_rows(found) < 20 * n
+
+
 def test_tiles_cover_every_pair_once(spark):
     left = spark.range(50).select("id", (F.col("id") % 3).alias("key"))
     right = spark.range(40).select(F.col("id").alias("other"), (F.col("id") % 4).alias("key"))
