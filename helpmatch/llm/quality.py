@@ -1,7 +1,7 @@
 """Quality rules: surface statistics, then likeness to trusted documents.
 
 Two multinomials over hashed word n-grams are compared: one of all documents,
-one of a trusted sample. The sum of a document's log-likelihood ratios, divided
+one of trusted ones. The sum of a document's log-likelihood ratios, divided
 by its number of n-grams, says whether it reads like the trusted ones, whatever
 its length. A ratio counts only as far as it exceeds its own standard error, so
 the many rare words add no noise and the few words that trusted documents avoid,
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from helpmatch.llm.text import WordHashes, read, shingle_hashes, store, words_of
 
 BUCKETS = 1 << 18
+STEPS = 1 << 17  # of the threshold, per unit of a document's score
 SYMBOLS = "#*$%&|<>"
 _SPACE = " \t\n\v\f\r"
 
@@ -56,12 +57,12 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                  errors: float = 1.5) -> np.ndarray:
     """log(P(bucket | trusted) / P(bucket | all documents)) for every n-gram bucket.
 
-    Both counts get ``prior`` more, scaled to the trusted sample. Each ratio is then
+    Both counts get ``prior`` more, scaled to the trusted documents. Each ratio is then
     moved towards 0 by ``errors`` times its standard error, so that a bucket needs many
     documents to count at all.
 
-    ``trusted`` holds the ids of the trusted sample in its first column; it is
-    broadcast, so the caller bounds it. The counts cover all documents, each
+    ``trusted`` holds the ids of the trusted documents in its first column, however
+    many there are. The counts cover all documents, each
     n-gram once per document, so that one document that repeats a word does not
     make the word common. The result is one array of fixed size.
     """
@@ -81,7 +82,7 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
 
     ids = trusted.select(F.col(trusted.columns[0]).alias(id_col)).distinct()
     rows = (docs.select(id_col, F.col(text_col).cast("string").alias("_text"))
-            .join(F.broadcast(ids.withColumn("_good", F.lit(True))), id_col, "left")
+            .join(ids.withColumn("_good", F.lit(True)), id_col, "left")
             .select("_text", F.coalesce("_good", F.lit(False)))
             .mapInArrow(counted, "bucket bigint, n_all bigint, n_trusted bigint")
             .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_trusted").alias("n_trusted"))
@@ -96,14 +97,14 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     return (np.sign(ratios) * np.maximum(0, np.abs(ratios) - doubt)).astype(np.float32)
 
 
-def _least_clean(scores: np.ndarray, toxic: np.ndarray, max_lost: float) -> float:
+def _least_clean(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray, max_lost: float) -> float:
     """The score from which texts pass: the fewest toxic ones kept and clean ones lost, as shares.
 
-    At most ``max_lost`` of the clean ones are lost, however few toxic ones there are.
+    ``scores`` ascend; ``toxic`` and ``clean`` count the texts of each. At most ``max_lost``
+    of the clean ones are lost, however few toxic ones there are.
     """
-    cuts = np.unique(scores)
-    lost, caught = (np.searchsorted(np.sort(scores[of]), cuts) / of.sum() for of in (~toxic, toxic))
-    return float(cuts[np.where(lost <= max_lost, lost - caught, np.inf).argmin()])
+    lost, caught = ((np.cumsum(of) - of) / of.sum() for of in (clean, toxic))
+    return float(scores[np.where(lost <= max_lost, lost - caught, np.inf).argmin()])
 
 
 def judge_quality(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id",
@@ -145,21 +146,17 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id",
         [rows.schema[id_col], *(T.StructField(n, kinds[t]) for n, t in zip(names, types))]))
 
 
-def labelled_documents(labels: DataFrame, limit: int = 50_000) -> DataFrame:
-    """(doc_id, toxic, fits): at most ``limit`` good documents and as many toxic ones.
+def labelled_documents(labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic, fits): every document labelled good or toxic.
 
-    They are evenly chosen by hash. ``fits`` marks the fifth that the threshold is
-    fitted to; the other good ones are the trusted sample.
+    ``fits`` marks the fifth that the threshold is fitted to; the other good ones are
+    the trusted documents.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.max(F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"),
         F.min(F.coalesce("quality", F.lit(0)) == 1).alias("good"))
-
-    def some(rows: DataFrame) -> DataFrame:
-        return (rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-                .select("doc_id", "toxic", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("fits")))
-
-    return some(known.where("good and not toxic")).union(some(known.where("toxic")))
+    return known.where("good or toxic").select(
+        "doc_id", "toxic", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("fits"))
 
 
 def fitted_ratios(docs: DataFrame, labels: DataFrame, max_lost: float = 0.03) -> dict:
@@ -171,15 +168,18 @@ def fitted_ratios(docs: DataFrame, labels: DataFrame, max_lost: float = 0.03) ->
     """
     labelled = store(labelled_documents(labels), "labelled")
     ratios = ngram_ratios(docs, labelled.where("not toxic and not fits"))
-    fitting = docs.select("doc_id", "text").join(F.broadcast(labelled.where("fits")), "doc_id")
+    fitting = docs.select("doc_id", "text").join(labelled.where("fits"), "doc_id")
     scores = (judge_quality(fitting.select(F.struct("doc_id", "toxic").alias("document"), "text"),
                             ratios, id_col="document")
               .where("not base_failed").groupBy("document").agg(F.min("mean_ratio").alias("score"))
-              .select("score", "document.toxic").toPandas())
-    toxic = scores["toxic"].to_numpy(bool)
-    if toxic.all() or not toxic.any():
+              # Counted in fine steps, so that what is collected does not grow with the labels.
+              .groupBy((F.floor(F.col("score") * STEPS) / STEPS).alias("score"))
+              .agg(F.count_if("document.toxic").alias("toxic"), F.count_if(~F.col("document.toxic")).alias("clean"))
+              .orderBy("score").toPandas())
+    toxic, clean = scores["toxic"].to_numpy(), scores["clean"].to_numpy()
+    if not toxic.sum() or not clean.sum():
         return {"ratios": ratios}
-    return {"ratios": ratios, "min_mean": _least_clean(scores["score"].to_numpy(), toxic, max_lost)}
+    return {"ratios": ratios, "min_mean": _least_clean(scores["score"].to_numpy(), toxic, clean, max_lost)}
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from helpmatch.llm.archive import read_archive, write_archive
 from helpmatch.llm.language import BUCKETS, LanguageModel, document_languages, identify_languages, trigrams
 from helpmatch.llm.personal_data import masked, with_personal_data
-from helpmatch.llm.quality import document_quality, judge_quality, ngram_ratios
+from helpmatch.llm.quality import document_quality, judge_quality, labelled_documents, ngram_ratios
 
 
 def spans_of(row, column="spans"):
@@ -166,3 +166,11 @@ def test_archive_gives_back_every_record(spark, tmp_path):
         size = int(re.search(rb"Content-Length: (\d+)", head)[1])
         assert rest == (body if r["record_type"] == "response" else b"") + b"\r\n\r\n"
         assert size == len(rest) - 4
+
+
+def test_every_label_counts(spark):
+    """None of many labelled documents is left out."""
+    labels = spark.range(60_000).selectExpr("id as doc_id", "0 as toxic", "1 as quality").unionByName(
+        spark.range(60_000, 120_000).selectExpr("id as doc_id", "1 as toxic", "0 as quality"))
+    labelled = labelled_documents(labels)
+    assert labelled.where("toxic").count() == labelled.where("not toxic").count() == 60_000
