@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from helpmatch.llm.text import WordHashes, read, shingle_hashes, store, words_of
 
 BUCKETS = 1 << 18
 STEPS = 1 << 17  # of the threshold, per unit of a document's score
+MASKS = 1 << 18  # of 64 bits each, to tell documents without a label
 SYMBOLS = "#*$%&|<>"
 _SPACE = " \t\n\v\f\r"
 
@@ -52,6 +53,25 @@ def surface(text: str, hashes: np.ndarray) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(hashes))
 
 
+def with_likely(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Add ``_likely``: false only for documents whose id is surely not in ``ids``.
+
+    Every id of the first column of ``ids`` sets one bit in a table of bounded size,
+    which every task can hold however many ids there are. Only likely documents then
+    need to be shuffled with their texts to look up their labels.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(MASKS * 64))
+
+    def bit(column: str) -> Column:
+        return (place(column) % 64).cast("int")
+
+    masks = ids.groupBy(F.floor(place(ids.columns[0]) / 64).alias("_mask")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(ids.columns[0]))).alias("_bits"))
+    return (docs.join(F.broadcast(masks), F.floor(place(id_col) / 64) == F.col("_mask"), "left")
+            .select(*docs.columns, F.coalesce(F.getbit("_bits", bit(id_col)) == 1, F.lit(False)).alias("_likely")))
+
+
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", ngram: int = 1, prior: float = 1.0,
                  errors: float = 1.5) -> np.ndarray:
@@ -81,9 +101,11 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
             names=["bucket", "n_all", "n_trusted"])
 
     ids = trusted.select(F.col(trusted.columns[0]).alias(id_col)).distinct()
-    rows = (docs.select(id_col, F.col(text_col).cast("string").alias("_text"))
-            .join(ids.withColumn("_good", F.lit(True)), id_col, "left")
-            .select("_text", F.coalesce("_good", F.lit(False)))
+    texts = with_likely(docs.select(id_col, F.col(text_col).cast("string").alias("_text")), ids, id_col)
+    # Merged at any size: there may be as many labels as documents.
+    looked_up = (texts.where("_likely").join(ids.withColumn("_good", F.lit(True)).hint("merge"), id_col, "left")
+                 .select("_text", F.coalesce("_good", F.lit(False)).alias("_good")))
+    rows = (texts.where("not _likely").select("_text", F.lit(False).alias("_good")).unionByName(looked_up)
             .mapInArrow(counted, "bucket bigint, n_all bigint, n_trusted bigint")
             .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_trusted").alias("n_trusted"))
             .toPandas())
@@ -168,7 +190,9 @@ def fitted_ratios(docs: DataFrame, labels: DataFrame, max_lost: float = 0.03) ->
     """
     labelled = store(labelled_documents(labels), "labelled")
     ratios = ngram_ratios(docs, labelled.where("not toxic and not fits"))
-    fitting = docs.select("doc_id", "text").join(labelled.where("fits"), "doc_id")
+    fits = labelled.where("fits")
+    fitting = (with_likely(docs.select("doc_id", "text"), fits).where("_likely")
+               .join(fits.hint("merge"), "doc_id"))
     scores = (judge_quality(fitting.select(F.struct("doc_id", "toxic").alias("document"), "text"),
                             ratios, id_col="document")
               .where("not base_failed").groupBy("document").agg(F.min("mean_ratio").alias("score"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from helpmatch.llm.archive import read_archive, write_archive
 from helpmatch.llm.language import BUCKETS, LanguageModel, document_languages, identify_languages, trigrams
 from helpmatch.llm.personal_data import masked, with_personal_data
-from helpmatch.llm.quality import document_quality, judge_quality, labelled_documents, ngram_ratios
+from helpmatch.llm.quality import (
+    document_quality, judge_quality, labelled_documents, ngram_ratios, with_likely)
 
 
 def spans_of(row, column="spans"):
@@ -174,3 +175,13 @@ def test_every_label_counts(spark):
         spark.range(60_000, 120_000).selectExpr("id as doc_id", "1 as toxic", "0 as quality"))
     labelled = labelled_documents(labels)
     assert labelled.where("toxic").count() == labelled.where("not toxic").count() == 60_000
+
+
+def test_texts_without_a_label_are_told_apart_before_labels_are_looked_up(spark):
+    docs = spark.range(20_000).selectExpr("if(id = 0, null, id) as doc_id", "'text' as text")
+    labelled = spark.range(1_000, 3_000).withColumnRenamed("id", "labelled_id")
+    marked = with_likely(docs, labelled)
+    assert marked.count() == 20_000
+    assert marked.where("_likely and doc_id between 1000 and 2999").count() == 2_000
+    assert marked.where("_likely").count() < 2_100
+    assert with_likely(docs, labelled.where("false")).where("_likely").count() == 0
