@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpmatch.operators.relations import applicant_pairs, with_skills
+from helpmatch.operators.relations import valid_applications, with_skills
 from helpmatch.sources.tables import TableSet
 
 
@@ -49,7 +49,7 @@ def smallest_team(t: TableSet) -> DataFrame:
     apply to a request, its team is sought among its distinct combinations of skills.
     """
     needed = t.request_skill.select("request_id", "skill_name").distinct()
-    brought = (with_skills(t, applicant_pairs(t, valid_only=True)).where(F.size("shared") > 0)
+    brought = (with_skills(t, valid_applications(t).select("request_id", "volunteer_id")).where(F.size("shared") > 0)
                .withColumn("skills", F.array_sort("shared"))
                .groupBy("request_id", "skills").agg(F.min("volunteer_id").alias("volunteer_id"))
                .groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("volunteer_id", "skills")))

@@ -10,6 +10,6 @@ from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("name", [
-    "out_of_range_applicants", "applicant_skill_matches_distinct"])
+    "out_of_range_applicants", "applicant_skill_matches_distinct", "smallest_team"])
 def test_applications_stream_past_what_is_looked_up(spark, data_dir, name):
     assert "ShuffledHashJoin" in plan_of(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
