@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpmatch.operators.relations import applicant_pairs, exact_if_small, existing_volunteers
+from helpmatch.functions.ranking import with_position
+from helpmatch.operators.relations import applicant_pairs, exact_if_small, existing_volunteers, look_up
 from helpmatch.operators.reports import SKETCH_LG_K
 from helpmatch.sources.tables import TableSet
 
@@ -61,17 +62,22 @@ def _located_applicants(t: TableSet) -> DataFrame:
 def applicants_per_city(t: TableSet) -> DataFrame:
     """(city, applicant_amount): distinct applicants, valid or not, per city name.
 
-    A request's cities travel as one list. They are united per applicant, which is
-    bounded by the number of cities, and then only counted: a campaign in very many
-    cities does not turn each of its applicants into as many rows to tell apart.
+    City names are numbered, and 64 of them make one set of bits. A request's cities
+    travel as such sets, which are united per applicant and only then counted: a
+    campaign in very many cities does not turn each of its applicants into as many
+    rows to tell apart.
     """
-    places = (t.request_location.join(_cities(t), "city_id")
-              .groupBy("request_id").agg(F.array_sort(F.collect_set(F.struct("city"))).alias("places")))
-    return (t.volunteer_application.select("request_id", "volunteer_id")
-            .join(places, "request_id")
-            .groupBy("volunteer_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
-            .select("volunteer_id", F.explode("places").alias("place"))
-            .groupBy("place.city").agg(F.count("volunteer_id").alias("applicant_amount")))
+    names = with_position(t.city.select(F.col("name").alias("city")).distinct(), [F.col("city")], "number").select(
+        "city", F.floor(F.col("number") / 64).alias("part"), (F.col("number") % 64).cast("int").alias("bit"))
+    numbered = _cities(t).withColumnRenamed("city", "name").join(names, F.col("name").eqNullSafe(names["city"]))
+    places = (t.request_location.join(numbered, "city_id").groupBy("request_id", "part")
+              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("places")))
+    return (look_up(t.volunteer_application.select("request_id", "volunteer_id"), places, "request_id")
+            # Shuffled first: a busy request's applicants differ, so its task could not unite any.
+            .repartition("volunteer_id")
+            .groupBy("volunteer_id", "part").agg(F.bit_or("places").alias("places"))
+            .join(names, "part").where(F.getbit("places", F.col("bit")) == 1)
+            .groupBy("city").agg(F.count("volunteer_id").alias("applicant_amount")))
 
 
 def approx_applicants_per_city(t: TableSet, lg_k: int = SKETCH_LG_K) -> DataFrame:
