@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpmatch.functions.ranking import with_position, with_earlier
-from helpmatch.operators.relations import applicant_pairs
+from helpmatch.operators.relations import valid_applications
 from helpmatch.operators.reports import requests_by_priority
 from helpmatch.operators.scoring import match_scores
 from helpmatch.session import stored
@@ -113,9 +113,8 @@ def conflict_free_roster(t: TableSet, path: str) -> DataFrame:
         .select(F.col("id").alias("request_id"), F.col("number_of_volunteers").alias("wanted"),
                 "start_date", "end_date"))
     positions = requests_by_priority(t).select(F.col("id").alias("request_id"), "position")
-    pairs = (match_scores(t).where("skill_importance is not null")
+    pairs = (match_scores(t, valid_applications(t)).where("skill_importance is not null")
              .withColumnRenamed("request", "request_id")
-             .join(applicant_pairs(t, valid_only=True), ["request_id", "volunteer_id"], "left_semi")
              .join(requests.drop("start_date", "end_date").join(positions, "request_id"), "request_id"))
     numbered = with_position(pairs, [F.col("position"), F.round("skill_importance", 9).desc(),
                                      F.col("volunteer_id")], "number")

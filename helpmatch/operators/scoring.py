@@ -15,10 +15,10 @@ readiness enter as scalar subqueries, so nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpmatch.operators.relations import existing_requests, in_range_applicant_pairs
+from helpmatch.operators.relations import existing_requests, listed, look_up
 from helpmatch.sources.tables import TableSet
 
 BONUS = 1.5        # multiplier for a skill that is also an interest
@@ -70,29 +70,34 @@ FROM interest_assignment GROUP BY volunteer_id
 """
 
 
-def applicant_skill_points(t: TableSet) -> DataFrame:
+def applicant_skill_points(t: TableSet, pairs: DataFrame | None = None) -> DataFrame:
     """(volunteer_id, request, points) for in-range applicants of existing requests.
 
-    Applications count whether valid or not; repeat applications and extra
-    shared cities do not multiply. Pairs holding no listed skill are absent.
+    Applications count whether valid or not, unless ``pairs`` names those to look at;
+    repeats and extra shared cities do not multiply. Pairs holding no listed skill are
+    absent. What a request asks for and what a volunteer brings travel as lists, so a
+    pair stays one row.
     """
-    pairs = in_range_applicant_pairs(t)
-    # Filtering the short side leaves one join on request_id between two shuffles, so
-    # that a request with very many applicants can be split.
-    listed = (t.request_skill.select("request_id", "skill_name", "value").distinct()
-              .join(existing_requests(t), "request_id", "left_semi"))
-    holds = t.skill_assignment.select("volunteer_id", "skill_name")
-    liked = (t.interest_assignment
-             .select("volunteer_id", F.col("interest_name").alias("skill_name"))
-             .distinct()
-             .withColumn("liked", F.lit(True)))
-    per_skill = (pairs.join(listed, "request_id")
-                 .join(holds, ["volunteer_id", "skill_name"], "left_semi")
-                 .join(liked, ["volunteer_id", "skill_name"], "left"))
-    worth = F.coalesce((F.col("value") + F.lit(1)).cast("double"), F.lit(0.0))
-    earned = F.when(F.col("liked"), worth * F.lit(BONUS)).otherwise(worth)
-    return (per_skill.groupBy("volunteer_id", F.col("request_id").alias("request"))
-            .agg(F.sum(earned).alias("points")))
+    pairs = pairs if pairs is not None else t.volunteer_application
+    needs = (t.request_skill.select("request_id", "skill_name", "value").distinct()
+             .join(existing_requests(t), "request_id", "left_semi")
+             .groupBy("request_id").agg(F.collect_list(F.struct("skill_name", "value")).alias("needed")))
+    asked = listed(t.request_location, "request_id", "city_id", "sites").join(needs, "request_id")
+    brought = (listed(t.volunteer_range, "volunteer_id", "city_id", "reach")
+               .join(listed(t.skill_assignment, "volunteer_id", "skill_name", "held"), "volunteer_id")
+               .join(listed(t.interest_assignment, "volunteer_id", "interest_name", "liked"), "volunteer_id", "left"))
+
+    def earned(need: Column) -> Column:
+        worth = F.coalesce((need["value"] + F.lit(1)).cast("double"), F.lit(0.0))
+        return F.when(F.array_contains("liked", need["skill_name"]), worth * F.lit(BONUS)).otherwise(worth)
+
+    return (look_up(look_up(pairs.select("request_id", "volunteer_id"), asked, "request_id"), brought, "volunteer_id")
+            .where(F.arrays_overlap("reach", "sites"))
+            .withColumn("shared", F.filter("needed", lambda need: F.array_contains("held", need["skill_name"])))
+            .where(F.size("shared") > 0)
+            .select("volunteer_id", F.col("request_id").alias("request"),
+                    F.aggregate("shared", F.lit(0.0), lambda total, need: total + earned(need)).alias("points"))
+            .distinct())
 
 
 APPLICANT_SKILL_POINTS_SQL = """
@@ -137,8 +142,8 @@ FROM volunteer v, b
 """
 
 
-def match_scores(t: TableSet) -> DataFrame:
-    """(volunteer_id, request, skill_importance) for every scored applicant pair.
+def match_scores(t: TableSet, pairs: DataFrame | None = None) -> DataFrame:
+    """(volunteer_id, request, skill_importance) for every scored applicant pair, or those in ``pairs``.
 
     NULL when the request's max_importance is NULL; a volunteer missing from
     ``volunteer`` gets travel score 0.
@@ -147,9 +152,9 @@ def match_scores(t: TableSet) -> DataFrame:
     maxima = request_max_points(t).select(F.col("id").alias("request"), "max_importance")
     score = (F.try_divide(F.col("points"), F.col("max_importance")) * F.lit(SKILL_WEIGHT)
              + F.coalesce(F.col("travel_score"), F.lit(0.0)))
-    return (applicant_skill_points(t)
-            .join(maxima, "request", "left")
-            .join(travel, "volunteer_id", "left")
+    return (applicant_skill_points(t, pairs)
+            .join(travel.hint("shuffle_hash"), "volunteer_id", "left")
+            .join(maxima.hint("shuffle_hash"), "request", "left")
             .select("volunteer_id", "request", score.alias("skill_importance")))
 
 

@@ -28,6 +28,6 @@ def test_applicants_of_a_request_in_very_many_cities(spark):
 
 @pytest.mark.parametrize("name", [
     "applicants_per_city", "city_supply_vs_applicants", "out_of_range_applicants",
-    "applicant_skill_matches_distinct", "smallest_team"])
+    "applicant_skill_matches_distinct", "smallest_team", "match_scores"])
 def test_applications_stream_past_what_is_looked_up(spark, data_dir, name):
     assert "ShuffledHashJoin" in plan_of(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
