@@ -129,3 +129,41 @@ def test_hot_request_fill_status_is_whole(spark, skew_conf):
     for rid, (a, s, r) in got.items():
         assert (a, s, r) == (want_apps.get(rid, 0), want_assigned.get(rid, 0), want_reach.get(rid, 0))
     assert got[0][0] > 3000
+
+
+def capital_tables(spark, volunteers, requests):
+    # Made up: everybody and everything is in the capital, some also in another city; skills are any of eight.
+    def links(n, seed, prefix, entity, name, values, chance):
+        drawn = F.pmod(F.xxhash64("id", "value", F.lit(seed)), F.lit(100)) < chance
+        return (spark.range(n).withColumn("value", F.explode(F.array(*map(F.lit, values)))).where(drawn)
+                .select(F.concat(F.lit(prefix), "id").alias(entity), F.col("value").alias(name)))
+    return TableSet.from_frames(spark, {
+        "volunteer_range": links(volunteers, 1, "v", "volunteer_id", "city_id", ["capital"], 100)
+        .unionByName(links(volunteers, 1, "v", "volunteer_id", "city_id", ["a", "z"], 20)),
+        "skill_assignment": links(volunteers, 2, "v", "volunteer_id", "skill_name", "ABCDEFGH", 40),
+        "request_location": links(requests, 3, "", "request_id", "city_id", ["capital"], 100)
+        .unionByName(links(requests, 3, "", "request_id", "city_id", ["a", "z"], 20)),
+        "request_skill": links(requests, 4, "", "request_id", "skill_name", "ABCDEFGH", 25)})
+
+
+@pytest.mark.parametrize("min_skills", [1, 2, 3])
+def test_eligible_pairs_of_a_capital_in_several_blocks(spark, skew_conf, monkeypatch, min_skills):
+    monkeypatch.setattr(matching, "_LINKS", 50, raising=False)
+    t = capital_tables(spark, 200, 120)
+    held, needed = {f"v{i}": set() for i in range(200)}, {i: set() for i in range(120)}
+    for volunteer, skill in t.skill_assignment.collect():
+        held[volunteer].add(skill)
+    for row in t.request_skill.collect():
+        needed[row["request_id"]].add(row["skill_name"])
+    expected = [(v, r) for v, has in held.items() for r, wants in needed.items()
+                if not wants or len(has & wants) >= min_skills]
+    assert sorted(map(tuple, matching.eligible_requests(t, min_skills).collect())) == sorted(expected)
+
+
+def test_eligible_pairs_of_a_capital_are_small_files_of_many_tasks(spark, skew_conf, tmp_path):
+    matching.eligible_requests(capital_tables(spark, 4000, 1000)).write.parquet(str(tmp_path / "pairs"))
+    stored = spark.read.parquet(str(tmp_path / "pairs"))
+    files = [n for _, n in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(files) < sum(files) / 3
+    # A pair takes about 0.31 bytes; where requests of other kinds alternate, 0.56.
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 0.35 * sum(files)
